@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from moodgauge.functions.rounding import percent, percent_sql, rounded_div_sql
 from moodgauge.functions.scoring import band_rank, decode, known_code
+from moodgauge.functions.timeparts import utc_month
 from moodgauge.operators import tabulate as tab
 from moodgauge.operators.respondents import (
     labelled_respondents as labelled_table,
@@ -506,7 +507,7 @@ def monthly_prevalence_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Severe-or-worse share per scale and UTC month of submission."""
     s = Survey(spark, folder)
     resp = s.respondents(keep=("submitted_at",))
-    month = F.to_date(F.date_trunc("month", F.col("submitted_at"))).alias("month")
+    month = utc_month(F.col("submitted_at")).alias("month")
     return _with_pct(severe_counts(resp, s.instrument, [month])).select(
         "month", "scale", "n_severe", "total", "pct"
     )

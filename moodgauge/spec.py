@@ -82,10 +82,17 @@ class Instrument:
     def scale_bands(self, preset: str, scale: str) -> tuple[Band, ...]:
         if preset not in self.bands:
             raise KeyError(f"unknown band preset {preset!r}; have {sorted(self.bands)}")
+        # Most specific band first: when bands overlap (an open bound where a
+        # closed one was meant), the band starting highest, then the narrowest,
+        # decides.  Repeated band rows collapse into one.
         return tuple(
             sorted(
-                (b for b in self.bands[preset] if b.scale == scale),
-                key=lambda b: (b.rank, -10**9 if b.low is None else b.low),
+                set(b for b in self.bands[preset] if b.scale == scale),
+                key=lambda b: (
+                    -(b.low if b.low is not None else -(2**31)),
+                    b.high if b.high is not None else 2**31,
+                    b.rank,
+                ),
             )
         )
 
