@@ -1,0 +1 @@
+"""Structured Streaming versions of the severity, prevalence and arrival counts."""
