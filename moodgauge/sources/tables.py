@@ -48,3 +48,26 @@ def response_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EXPORT_LINES)
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = "\t", schema=None,
+                   sampling_ratio: float = 1.0, multiline: bool = False) -> DataFrame:
+    """Submissions from delimited text files with a header line; tab-separated by default.
+
+    Exports from the survey site are tab-separated even when named ``.csv``.
+    ``schema`` (a DDL string or ``StructType``, columns in file order) is the
+    choice at scale: without it Spark infers types with an extra pass over
+    ``sampling_ratio`` of the lines.  Empty fields read as NULL; blanks around
+    values are kept.  ``multiline`` allows quoted fields that span lines, at
+    the cost of reading each file in one task, so leave it off for files that
+    have none.
+    """
+    reader = (
+        spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
+        .option("multiLine", multiline)
+    )
+    if schema is None:
+        reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
+    else:
+        reader = reader.schema(schema)
+    return reader.csv(path)
