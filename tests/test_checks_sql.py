@@ -22,3 +22,14 @@ def test_every_listed_check_has_sql():
 def test_check_matches_sql(spark, data_root, name, folder_name):
     folder = f"{data_root}/{folder_name}"
     check_against_sql(getattr(C, name)(spark, folder), PAIRS[name], folder)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_invalid_values_agree_with_summary(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    per_column = {
+        r.column_name: r.n for r in C.invalid_values(spark, folder).groupBy("column_name").count()
+        .withColumnRenamed("count", "n").collect()
+    }
+    summary = {r.column_name: r.n_invalid for r in C.response_validation_summary(spark, folder).collect()}
+    assert {k: v for k, v in summary.items() if v} == per_column

@@ -155,3 +155,14 @@ def test_near_duplicate_chains_cross_buckets(spark):
 def test_intake_matches_sql(spark, data_root, name, folder_name):
     folder = f"{data_root}/{folder_name}"
     check_against_sql(getattr(intake, name)(spark, folder), getattr(S, name.upper()), folder)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_file_counts_add_up(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    counts = intake.export_file_counts(spark, folder)
+    lines = spark.read.parquet(f"{folder}/export_lines.parquet")
+    totals = counts.agg(*[F.sum(c).alias(c) for c in counts.columns[1:]]).first()
+    assert totals[0] == lines.count()
+    assert totals[3] == intake.export_rejected_lines(spark, folder).count()
+    assert counts.count() == lines.select("file_name").distinct().count()
