@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streaming de-duplication keeps every response id seen; RocksDB keeps that state on local disk
+# instead of the executor heap.  Clusters should set the same provider.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "moodgauge") -> SparkSession:
     """A local session for trying the library out; clusters bring their own."""
@@ -20,6 +24,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
 
