@@ -1,10 +1,12 @@
-"""Intake queries: export-file parsing, cross-source matches, near-duplicates and erasure."""
+"""Intake queries: export-file parsing, cross-source matches, near-duplicates, corrections and erasure."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodgauge.operators import consent, linkage
+from moodgauge.operators import consent, corrections, linkage
+from moodgauge.operators.respondents import scored
+from moodgauge.plans.reports import severity_distribution_of
 from moodgauge.plans.survey import Survey
 from moodgauge.sources import tables
 from moodgauge.sources.export_files import ingest_export_lines
@@ -42,3 +44,16 @@ def erase_withdrawn_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Erasure audit: every response id whose consent was withdrawn and the rows removed."""
     s = Survey(spark, folder)
     return consent.erasure_audit(s.responses, tables.response_changes(spark, folder))
+
+
+def corrected_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated responses: one row per id, withdrawn ids erased, latest corrections applied."""
+    s = Survey(spark, folder)
+    return corrections.apply_corrections(s.responses, tables.response_changes(spark, folder), s.instrument)
+
+
+def corrected_severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents per scale and severity level, counted on the curated responses."""
+    s = Survey(spark, folder)
+    curated = corrections.apply_corrections(s.responses, tables.response_changes(spark, folder), s.instrument)
+    return severity_distribution_of(scored(curated, s.instrument), s.instrument)

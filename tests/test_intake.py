@@ -1,12 +1,15 @@
-"""Export parsing, cross-source matching, near-duplicate groups and erasure."""
+"""Export parsing, cross-source matching, near-duplicate groups, corrections and erasure."""
 
 import datetime as dt
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from compare import check_against_sql, duck, rows_equal
+from moodgauge.operators import corrections
 from moodgauge.operators.linkage import near_duplicate_groups as near_groups_op
 from moodgauge.plans import intake
 from moodgauge.plans import intake_sql as S
@@ -166,3 +169,66 @@ def test_file_counts_add_up(spark, data_root, folder_name):
     assert totals[0] == lines.count()
     assert totals[3] == intake.export_rejected_lines(spark, folder).count()
     assert counts.count() == lines.select("file_name").distinct().count()
+
+
+def brute_force_curated(folder):
+    """Curated responses computed row by row in pandas: dedupe, erase, apply latest corrections."""
+    resp = pd.read_parquet(f"{folder}/responses.parquet").drop_duplicates("response_id")
+    changes = pd.read_parquet(f"{folder}/response_changes.parquet").drop_duplicates("change_id")
+    items = pd.read_parquet(f"{folder}/instrument_items.parquet")
+    kind = changes.kind.str.strip().str.lower()
+    withdrawn = set(changes.response_id[kind == "withdrawal"])
+    resp = resp[~resp.response_id.isin(withdrawn)].set_index("response_id")
+    fields = [c for c in list(items.column_name) + list(corrections.CORRECTABLE_DEMOGRAPHICS) if c in resp.columns]
+    corr = changes[kind == "correction"].copy()
+    corr["f"] = corr.field.str.strip().str.lower()
+    corr = corr[corr.f.isin(fields)].sort_values(["changed_at", "change_id"])
+    latest = corr.groupby(["response_id", "f"]).tail(1)
+    out = {rid: dict(row) for rid, row in resp.drop(columns=["elapsed_ms"]).iterrows()}
+    applied = dict.fromkeys(out, 0)
+    for r in latest.itertuples():
+        if r.response_id in out:
+            out[r.response_id][r.f] = None if pd.isna(r.new_value) else int(r.new_value)
+            applied[r.response_id] += 1
+    return out, applied
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_corrected_responses_match_brute_force(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    expected, applied = brute_force_curated(folder)
+    got = intake.corrected_responses(spark, folder).drop("elapsed_ms").collect()
+    assert len(got) == len(expected)
+    assert sum(applied.values()) > 0
+    for row in got:
+        d = row.asDict()
+        rid = d.pop("response_id")
+        assert d.pop("corrections_applied") == applied[rid]
+        want = expected[rid]
+        for k, v in d.items():
+            w = want[k]
+            w = None if (w is None or (isinstance(w, float) and np.isnan(w))) else w
+            if isinstance(v, dt.datetime):
+                w = w.to_pydatetime().replace(tzinfo=None)
+            assert v == w, (rid, k, v, w)
+
+
+def test_corrected_distribution_matches_brute_force(spark, sf001):
+    expected, _ = brute_force_curated(sf001)
+    items = pd.read_parquet(f"{sf001}/instrument_items.parquet")
+    bands = pd.read_parquet(f"{sf001}/severity_bands.parquet")
+    bands = bands[bands.preset == "compat"]
+    counts = {}
+    for row in expected.values():
+        for scale, grp in items.groupby("scale"):
+            values = [row[c] for c in grp.column_name]
+            if any(v is None or (isinstance(v, float) and np.isnan(v)) for v in values):
+                continue
+            score = sum(int(v) for v in values)
+            for b in bands[bands.scale == scale].itertuples():
+                if (pd.isna(b.low_score) or score >= b.low_score) and (pd.isna(b.high_score) or score <= b.high_score):
+                    counts[(scale, b.level, b.level_rank)] = counts.get((scale, b.level, b.level_rank), 0) + 1
+                    break
+    got = intake.corrected_severity_distribution(spark, sf001)
+    assert got.columns == ["scale", "level", "level_rank", "n"]
+    assert {(r.scale, r.level, r.level_rank): r.n for r in got.collect()} == counts
