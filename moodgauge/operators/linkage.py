@@ -1,20 +1,22 @@
 """Record linkage: the same submission seen twice, or one person submitting repeatedly.
 
 ``near_duplicate_groups`` links responses with identical complete answers
-through the same link, submitted within a time window, and returns the
-connected components.  In one dimension (time) the components of "within
-``window`` of each other" are exactly the runs whose consecutive gaps are
-at most ``window``, so no iterative graph algorithm is needed:
-
-1. rows are split by (link, answers, time bucket), buckets at least as wide
-   as the window; runs are numbered inside each bucket with a window
-   function, so even a key holding a third of all rows is spread over its
-   buckets;
-2. a per-bucket summary (first and last time, number of runs) - one row per
-   bucket - decides whether a bucket's first run continues the previous
-   bucket's last run, and gives each bucket's offset in the key's run count;
-3. group ids and sizes come from an aggregation over (key, component),
-   joined back to the rows; no component is ever collected in one task.
+through the same link, submitted within a time window of each other, and
+returns the connected components.  Time is one-dimensional, so no iterative
+graph algorithm is needed.  Cut time into buckets exactly one window wide:
+
+* two responses of one bucket are less than a window apart, so every
+  bucket is linked through and through;
+* responses two or more buckets apart are more than a window apart;
+* two adjacent buckets are linked exactly when the first time of the later
+  one is within a window of the last time of the earlier one.
+
+So the work is an aggregation per (link, answers, bucket) - first and last
+time, count, smallest response id, reduced map-side, so even a key holding
+a third of all rows is cut down before any shuffle - then a running sum over
+those bucket summaries per key (bounded by the key's time span, not its
+rows) to number the components, and one join that labels each response with
+its group.  No task ever holds the rows of a whole group.
 """
 
 from __future__ import annotations
@@ -29,14 +31,10 @@ from moodgauge.spec import Instrument
 DEMOGRAPHIC_COMPARE = ("gender", "age", "religion", "orientation", "married", "education")
 
 
-def near_duplicate_groups(responses: DataFrame, instrument: Instrument, window_seconds: int = 600,
-                          bucket_seconds: int = 86_400) -> DataFrame:
+def near_duplicate_groups(responses: DataFrame, instrument: Instrument, window_seconds: int = 600) -> DataFrame:
     """``response_id, group_id, group_size`` for responses in near-duplicate groups of two or more."""
-    if bucket_seconds < window_seconds:
-        raise ValueError("time buckets must be at least as wide as the linking window")
     items = list(instrument.item_columns)
     window_us = window_seconds * 1_000_000
-    bucket_us = bucket_seconds * 1_000_000
     key = ["collector_id", "answers"]
 
     rows = one_per_response(
@@ -44,37 +42,26 @@ def near_duplicate_groups(responses: DataFrame, instrument: Instrument, window_s
             RESPONSE_KEY, "collector_id", F.array(*[F.col(c) for c in items]).alias("answers"),
             F.unix_micros("submitted_at").alias("ts"),
         )
-    ).withColumn("bucket", F.floor(F.col("ts") / bucket_us))
-
-    in_bucket = Window.partitionBy(*key, "bucket").orderBy("ts", RESPONSE_KEY)
-    prev_ts = F.lag("ts").over(in_bucket)
-    rows = rows.withColumn("new_run", (prev_ts.isNull() | (F.col("ts") - prev_ts > window_us)).cast("int"))
-    rows = rows.withColumn(
-        "run", F.sum("new_run").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - 1
-    )
+    ).withColumn("bucket", F.floor(F.col("ts") / window_us))
 
     buckets = rows.groupBy(*key, "bucket").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), (F.max("run") + 1).alias("n_runs")
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n"), F.min(RESPONSE_KEY).alias("min_id"),
     )
     by_key = Window.partitionBy(*key).orderBy("bucket")
-    linked = (
+    continues = (
         (F.lag("bucket").over(by_key) == F.col("bucket") - 1)
         & (F.col("first_ts") - F.lag("last_ts").over(by_key) <= window_us)
     )
-    buckets = buckets.withColumn("link", F.coalesce(linked, F.lit(False)).cast("long"))
-    buckets = buckets.withColumn("n_new", F.col("n_runs") - F.col("link"))
+    starts = (~F.coalesce(continues, F.lit(False))).cast("long")
     buckets = buckets.withColumn(
-        "offset",
-        F.coalesce(F.sum("n_new").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) - F.col("link"),
-    ).select(*key, "bucket", "offset")
-
-    comp = rows.join(buckets, [*key, "bucket"]).select(
-        RESPONSE_KEY, *key, (F.col("offset") + F.col("run")).alias("component")
+        "component", F.sum(starts).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
     )
-    groups = comp.groupBy(*key, "component").agg(
-        F.min(RESPONSE_KEY).alias("group_id"), F.count(F.lit(1)).alias("group_size")
+    groups = buckets.groupBy(*key, "component").agg(
+        F.min("min_id").alias("group_id"), F.sum("n").alias("group_size")
     ).where(F.col("group_size") >= 2)
-    return comp.join(groups, [*key, "component"]).select(RESPONSE_KEY, "group_id", "group_size")
+    labelled = buckets.join(groups, [*key, "component"]).select(*key, "bucket", "group_id", "group_size")
+    return rows.join(labelled, [*key, "bucket"]).select(RESPONSE_KEY, "group_id", "group_size")
 
 
 def _null_safe_all_equal(cols: list[str], left: str, right: str):

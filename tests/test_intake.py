@@ -147,10 +147,66 @@ def test_near_duplicate_chains_cross_buckets(spark):
         (5, 8, 1431, 1), (6, 7, 1432, 2), (7, 7, 1475, 1), (8, 7, 1485, 1),
     ]
     df = _made_up_responses(spark, rows)
-    got = sorted(tuple(r) for r in near_groups_op(df, dass42(), bucket_seconds=3600).collect())
+    got = sorted(tuple(r) for r in near_groups_op(df, dass42()).collect())
     assert got == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 1, 4), (7, 7, 2), (8, 7, 2)]
-    got_day = sorted(tuple(r) for r in near_groups_op(df, dass42()).collect())
-    assert got_day == got
+
+
+def brute_force_groups(rows, window_us):
+    """Union-find over every linked pair: the definition, without any bucketing."""
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    unique = {r[0]: r for r in rows}
+    for rid in unique:
+        parent[rid] = rid
+    for a in unique.values():
+        for b in unique.values():
+            if a[0] < b[0] and a[1] == b[1] and a[3] == b[3] and abs(a[2] - b[2]) <= window_us:
+                parent[find(a[0])] = find(b[0])
+    members = {}
+    for rid in unique:
+        members.setdefault(find(rid), []).append(rid)
+    return sorted((rid, min(m), len(m)) for m in members.values() if len(m) >= 2 for rid in m)
+
+
+def test_near_duplicate_groups_match_union_find(spark):
+    # Made-up submissions: two links, two answer patterns, times clustered so that gaps
+    # land on, just inside and just outside the ten-minute window, plus copies.
+    import random
+
+    rnd = random.Random(11)
+    window_us = 600 * 1_000_000
+    base = int(dt.datetime(2018, 1, 1).timestamp()) * 1_000_000
+    rows, rid = [], 0
+    for _ in range(400):
+        rid += 1
+        t = base + rnd.choice([0, 3, 7]) * 3_600_000_000 + rnd.randrange(0, 90) * 60_000_000
+        t += rnd.choice([0, 1, -1, 0, 0])
+        rows.append((rid, rnd.choice([7, 8]), t, rnd.choice([1, 2])))
+        if rnd.random() < 0.05:
+            rows.append(rows[-1])
+    for a, b, link, extra in ((1000, 1001, 9, 0), (1002, 1003, 10, 1)):
+        rows.append((a, link, base, 1))
+        rows.append((b, link, base + window_us + extra, 1))
+    data = []
+    for r_id, collector, t, first in rows:
+        answers = [1] * 42
+        answers[0] = first
+        ts = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=t)
+        data.append((r_id, collector, ts, *answers))
+    schema = "response_id bigint, collector_id bigint, submitted_at timestamp, " + ", ".join(
+        f"q{i}a int" for i in range(1, 43)
+    )
+    df = spark.createDataFrame(data, schema)
+    got = sorted(tuple(r) for r in near_groups_op(df, dass42()).collect())
+    expected = brute_force_groups([(r[0], r[1], r[2], r[3]) for r in rows], window_us)
+    assert got == expected
+    assert (1000, 1000, 2) in got and (1002, 1002, 2) not in got
 
 
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "erase_withdrawn_responses"])
