@@ -36,8 +36,10 @@ EXPORT_SCHEMA: list[tuple[str, str]] = (
 # Tokens that mean NULL in an export file.
 NULL_TOKENS = ("", "NA", "NULL")
 
-# Files whose header table has at most this many rows get it broadcast.
-MAX_BROADCAST_FILES = 50_000
+# Header tables of at most this many files are broadcast: a header row (text, names, kinds,
+# positions) is about 1.5 KB, so the broadcast stays near 15 MB.  Beyond it the join
+# shuffles on file_name, and adaptive execution splits a file holding many lines.
+MAX_BROADCAST_FILES = 10_000
 
 _INT_RE = r"^-?[0-9]+$"
 _TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
