@@ -65,6 +65,13 @@ def with_group_total(counts: DataFrame, *by: str) -> DataFrame:
     return counts.withColumn("total", F.sum("n").over(Window.partitionBy(*by)).cast("long"))
 
 
+def with_known_group_total(counts: DataFrame, *by: str) -> DataFrame:
+    """``with_group_total`` over known groups only: cells whose group is NULL are dropped first."""
+    for b in by:
+        counts = drop_unknown(counts, b)
+    return with_group_total(counts, *by)
+
+
 def with_share(df: DataFrame, digits: int = 2, mode: str = "half_even") -> DataFrame:
     """Add ``pct`` = 100*n/total rounded on the exact fraction."""
     return df.withColumn("pct", percent("n", "total", digits, mode))

@@ -165,7 +165,7 @@ def ranked_counts_report_of(resp: DataFrame, instrument: Instrument, scale: str,
 
 def shares_of(resp: DataFrame, instrument: Instrument, scale: str, dim: str) -> DataFrame:
     cells = level_counts_of(resp, instrument, scale, dim)
-    return tab.with_share(tab.with_group_total(cells, dim))
+    return tab.with_share(tab.with_known_group_total(cells, dim))
 
 
 def shares_report_of(resp: DataFrame, instrument: Instrument, scale: str, dim: str) -> DataFrame:

@@ -50,7 +50,7 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EXPORT_LINES)
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t", schema=None,
+def read_responses(spark: SparkSession, path: str, sep: str = "\t", schema=None,
                    sampling_ratio: float = 1.0, multiline: bool = False) -> DataFrame:
     """Submissions from delimited text files with a header line; tab-separated by default.
 

@@ -26,14 +26,14 @@ def _flat_responses(spark, folder):
 
 def test_tab_separated_round_trip_with_schema(spark, odd):
     flat = _flat_responses(spark, odd)
-    back = tables.read_delimited(spark, _write_tsv(flat), schema=flat.schema, multiline=True)
+    back = tables.read_responses(spark, _write_tsv(flat), schema=flat.schema, multiline=True)
     ok, why = rows_equal([tuple(r) for r in back.collect()], [tuple(r) for r in flat.collect()], flat.columns)
     assert ok, why
 
 
 def test_inferred_types_score_like_parquet(spark, sf001):
     flat = _flat_responses(spark, sf001)
-    back = tables.read_delimited(spark, _write_tsv(flat), multiline=True)
+    back = tables.read_responses(spark, _write_tsv(flat), multiline=True)
     assert dict(back.dtypes)["q1a"] == "int"
     instrument = Survey(spark, sf001).instrument
     got = reports.severity_distribution_of(scored(back, instrument), instrument)
