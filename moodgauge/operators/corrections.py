@@ -9,10 +9,9 @@ correctable column the value of its latest correction - latest by
 Field names are matched trimmed and case-insensitively; names that are no
 correctable column are ignored.  Re-sent change rows are exact copies, so
 taking the greatest ``(changed_at, change_id, new_value)`` per field absorbs
-them without a separate de-duplication.  The corrections are reduced to one
-row per response id in a single aggregation (map-side partial), and joined
-to the de-duplicated responses on ``response_id``, the key both sides are
-already partitioned by.
+them without a separate de-duplication.  The corrections are reduced to a
+map per response id, at most one entry per correctable column, and joined
+to the de-duplicated responses on ``response_id``.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.operators.consent import erase, withdrawals
-from moodgauge.operators.respondents import RESPONSE_KEY, one_per_response
+from moodgauge.operators.respondents import RESPONSE_KEY, distinct_responses
 from moodgauge.spec import Instrument
 
 CORRECTION = "correction"
@@ -39,13 +38,19 @@ def correctable_columns(responses: DataFrame, instrument: Instrument) -> list[st
 
 
 def latest_corrections(changes: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per corrected response id: per field the latest ``(changed_at, change_id, new_value)``."""
+    """``response_id, corrections``: a map from each corrected field to its latest value.
+
+    The latest change per (response, field) is found first, reduced map-side,
+    so a response with very many change rows is cut down before any shuffle;
+    the map per response then holds at most one entry per correctable column.
+    """
     field = F.lower(F.trim(F.col("field")))
     corr = changes.where(F.lower(F.trim(F.col("kind"))) == CORRECTION).select(
         RESPONSE_KEY, field.alias("field"), F.struct("changed_at", "change_id", "new_value").alias("change")
     ).where(F.col("field").isin(fields))
-    return corr.groupBy(RESPONSE_KEY).agg(
-        *[F.max(F.when(F.col("field") == c, F.col("change"))).alias(c) for c in fields]
+    latest = corr.groupBy(RESPONSE_KEY, "field").agg(F.max("change").alias("change"))
+    return latest.groupBy(RESPONSE_KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("field", F.col("change.new_value")))).alias("corrections")
     )
 
 
@@ -56,17 +61,13 @@ def apply_corrections(responses: DataFrame, changes: DataFrame, instrument: Inst
     """
     fields = correctable_columns(responses, instrument)
     types = dict(responses.dtypes)
-    latest = latest_corrections(changes, fields).select(
-        RESPONSE_KEY, F.struct(*fields).alias("__corr")
-    )
-    kept = erase(one_per_response(responses), withdrawals(changes))
-    joined = kept.join(latest, RESPONSE_KEY, "left")
+    kept = erase(distinct_responses(responses), withdrawals(changes))
+    joined = kept.join(latest_corrections(changes, fields), RESPONSE_KEY, "left")
+    m = F.col("corrections")
     corrected = {
-        c: F.when(F.col(f"__corr.{c}").isNotNull(), F.col(f"__corr.{c}.new_value").cast(types[c])).otherwise(F.col(c))
-        for c in fields
+        c: F.when(F.map_contains_key(m, c), m[c].cast(types[c])).otherwise(F.col(c)) for c in fields
     }
-    applied = sum((F.col(f"__corr.{c}").isNotNull().cast("int") for c in fields), F.lit(0))
     return joined.select(
         *[corrected.get(c, F.col(c)).alias(c) for c in responses.columns],
-        F.coalesce(applied, F.lit(0)).alias("corrections_applied"),
+        F.coalesce(F.size(m), F.lit(0)).alias("corrections_applied"),
     )

@@ -26,6 +26,17 @@ def one_per_response(df: DataFrame, key: str = RESPONSE_KEY) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def distinct_responses(df: DataFrame) -> DataFrame:
+    """One row per response id for whole submission rows, text and arrays included.
+
+    Copies of a response are whole-row copies, so distinct rows are exactly one
+    per id.  Keying the aggregation on the row keeps it a hash aggregation
+    with map-side partial de-duplication; ``first`` over text and array
+    columns would force a sort of every row instead.
+    """
+    return df.distinct()
+
+
 def score_scales(df: DataFrame, instrument: Instrument, scales: tuple[str, ...] | None = None) -> DataFrame:
     """Add one integer score column per scale, named after the scale."""
     scales = scales or instrument.scales
