@@ -10,12 +10,15 @@ Steps:
    the lineage, so a lost executor re-reads stored files instead of
    recomputing from the raw submissions;
 3. derive the seventeen reports from that table (all small aggregates except
-   the two respondent-level tables) and write each to its own folder;
+   the two respondent-level tables) and write each to its own folder, a few
+   jobs at a time;
 4. return a manifest: report name, path and row count.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodgauge.operators import consent
@@ -59,7 +62,8 @@ def report_tables(spark: SparkSession, resp: DataFrame, instrument) -> dict[str,
 ROW_LEVEL = ("scored_respondents", "labelled_respondents")
 
 
-def run_report_suite(spark: SparkSession, folder: str, out: str, erase_withdrawn: bool = True) -> DataFrame:
+def run_report_suite(spark: SparkSession, folder: str, out: str, erase_withdrawn: bool = True,
+                     parallel_writes: int = 4) -> DataFrame:
     """Write the respondent table and all seventeen reports under ``out``; return the manifest."""
     s = Survey(spark, folder)
     responses = s.responses
@@ -72,12 +76,17 @@ def run_report_suite(spark: SparkSession, folder: str, out: str, erase_withdrawn
     respondents.write.mode("overwrite").parquet(f"{out}/respondents")
     resp = spark.read.parquet(f"{out}/respondents")
 
-    manifest = []
-    for name, df in report_tables(spark, resp, s.instrument).items():
+    def write(item):
+        name, df = item
         path = f"{out}/{name}"
         # Report tables are small and ordered; one ordered file each keeps them readable.
         (df if name in ROW_LEVEL else df.coalesce(1)).write.mode("overwrite").parquet(path)
-        manifest.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    # The reports are independent jobs over one stored table; submitting a few at once keeps
+    # the cluster busy while small jobs finish their last tasks.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        manifest = list(pool.map(write, report_tables(spark, resp, s.instrument).items()))
     return spark.createDataFrame(manifest, "report string, path string, rows long")
 
 
