@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from moodgauge.plans.reports_sql import respondent_levels
+
 _ITEMS = ", ".join(f"q{i}a" for i in range(1, 43))
 
 NEAR_DUPLICATE_GROUPS = f"""
@@ -38,3 +40,50 @@ WITH w AS (
 SELECT w.response_id, w.withdrawn_at,
        CAST((SELECT count(*) FROM responses x WHERE x.response_id = w.response_id) AS BIGINT) AS rows_removed
 FROM w"""
+
+
+# Columns a correction may set: the 42 answers and the demographic columns of the questionnaire.
+_CORRECTABLE = [f"q{i}a" for i in range(1, 43)] + [
+    "education", "urban", "gender", "engnat", "age", "hand", "religion", "orientation", "race", "voted",
+    "married", "familysize",
+]
+
+
+def _curated_ctes() -> str:
+    """CTEs ending in ``curated``: distinct responses, withdrawn ids removed, latest corrections applied."""
+    names = ", ".join(f"'{c}'" for c in _CORRECTABLE)
+    pivots = ",\n           ".join(
+        f"bool_or(f = '{c}') AS has_{c}, max(CASE WHEN f = '{c}' THEN new_value END) AS v_{c}" for c in _CORRECTABLE
+    )
+    replaced = ",\n        ".join(
+        f"CASE WHEN p.has_{c} THEN CAST(p.v_{c} AS INTEGER) ELSE r0.{c} END AS {c}" for c in _CORRECTABLE
+    )
+    return f"""ch AS (SELECT DISTINCT * FROM response_changes),
+wd AS (SELECT DISTINCT response_id FROM ch WHERE lower(trim(kind)) = 'withdrawal'),
+cr AS (
+    SELECT response_id, lower(trim(field)) AS f, new_value
+    FROM ch
+    WHERE lower(trim(kind)) = 'correction' AND lower(trim(field)) IN ({names})
+    QUALIFY row_number() OVER (PARTITION BY response_id, lower(trim(field))
+                               ORDER BY changed_at DESC, change_id DESC) = 1
+),
+p AS (
+    SELECT response_id, count(*) AS n_applied,
+           {pivots}
+    FROM cr GROUP BY response_id
+),
+r0 AS (SELECT DISTINCT * FROM responses WHERE response_id NOT IN (SELECT response_id FROM wd)),
+curated AS (
+    SELECT r0.* REPLACE (
+        {replaced}
+    ), CAST(coalesce(p.n_applied, 0) AS INTEGER) AS corrections_applied
+    FROM r0 LEFT JOIN p USING (response_id)
+),
+"""
+
+
+CORRECTED_RESPONSES = "WITH " + _curated_ctes().rstrip().rstrip(",") + "\nSELECT * FROM curated"
+
+CORRECTED_SEVERITY_DISTRIBUTION = respondent_levels(source="curated", prelude=_curated_ctes()) + """
+SELECT scale, level, level_rank, CAST(count(*) AS BIGINT) AS n
+FROM lv WHERE level_rank IS NOT NULL GROUP BY ALL ORDER BY level_rank"""

@@ -29,11 +29,14 @@ def pct2(n: str, total: str, rounding=half_even) -> str:
     return f"CAST({rounding(f'CAST({n} AS BIGINT) * 10000', f'CAST({total} AS BIGINT)')} AS DOUBLE) / 100"
 
 
-def respondent_levels(preset: str = "compat") -> str:
-    """CTEs: ``r`` one row per response, ``lv`` (response, scale, score, level), ``dm`` known groups."""
+def respondent_levels(preset: str = "compat", source: str = "responses", prelude: str = "") -> str:
+    """CTEs: ``r`` one row per response, ``lv`` (response, scale, score, level), ``dm`` known groups.
+
+    ``source`` names the table of submissions; ``prelude`` holds CTEs defining it, if any.
+    """
     return f"""
-WITH r AS (
-    SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY received_at) = 1
+WITH {prelude}r AS (
+    SELECT * FROM {source} QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY received_at) = 1
 ),
 ans AS (
     SELECT * FROM (SELECT response_id, COLUMNS('^q[0-9]+a$') FROM r)

@@ -209,7 +209,9 @@ def test_near_duplicate_groups_match_union_find(spark):
     assert (1000, 1000, 2) in got and (1002, 1002, 2) not in got
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "erase_withdrawn_responses"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "erase_withdrawn_responses", "corrected_responses", "corrected_severity_distribution"]
+)
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_intake_matches_sql(spark, data_root, name, folder_name):
     folder = f"{data_root}/{folder_name}"
