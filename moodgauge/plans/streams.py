@@ -17,12 +17,17 @@ from moodgauge.streaming import queries as Q
 from moodgauge.streaming.sinks import UpsertLog
 
 
+# A backlog is worked through in micro-batches of at most this many files, so one batch (and the
+# state it adds) stays bounded however much has piled up.
+MAX_FILES_PER_BATCH = 1000
+
+
 def _run(spark: SparkSession, folder: str, name: str, keys: list[str]) -> tuple[Q.StreamRun, DataFrame]:
     path = tables.table_path(folder, tables.RESPONSES)
     schema = spark.read.parquet(path).schema
     base = scratch_folder(spark, name)
     run = Q.StreamRun(f"{base}/checkpoint", UpsertLog(f"{base}/sink", keys))
-    return run, Q.response_stream(spark, path, schema)
+    return run, Q.response_stream(spark, path, schema, max_files_per_trigger=MAX_FILES_PER_BATCH)
 
 
 def streaming_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
