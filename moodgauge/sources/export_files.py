@@ -101,15 +101,18 @@ def _valid_field(value: Column, kind: Column) -> Column:
 
 
 def _value(name: str, kind: str) -> Column:
-    """Typed value of output column ``name`` of an already validated line."""
-    raw = F.when(F.col(f"pos.{name}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos.{name}")))
+    """Typed value of output column ``name`` of an already validated line.
+
+    Written as SQL text: 54 such columns are then built in 54 calls rather than thousands.
+    """
+    raw = f"CASE WHEN pos.`{name}` > 0 THEN try_element_at(fields, pos.`{name}`) END"
+    nulls = ", ".join(f"'{t}'" for t in NULL_TOKENS)
     if kind == "string":
-        return F.when(~raw.isin(*NULL_TOKENS), raw)
-    t = F.trim(raw)
-    t = F.when(~t.isin(*NULL_TOKENS), t)
+        return F.expr(f"CASE WHEN NOT ({raw}) IN ({nulls}) THEN {raw} END")
+    t = f"CASE WHEN NOT trim({raw}) IN ({nulls}) THEN trim({raw}) END"
     if kind == "timestamp":
-        return F.try_to_timestamp(F.concat(F.regexp_replace(t, "T", " "), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    return t.try_cast(kind)
+        return F.expr(f"try_to_timestamp(concat(regexp_replace({t}, 'T', ' '), 'Z'), 'yyyy-MM-dd HH:mm:ssX')")
+    return F.expr(f"try_cast({t} AS {kind})")
 
 
 def ingest_export_lines(lines: DataFrame) -> ExportIngest:
