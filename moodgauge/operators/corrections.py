@@ -63,11 +63,13 @@ def apply_corrections(responses: DataFrame, changes: DataFrame, instrument: Inst
     types = dict(responses.dtypes)
     kept = erase(distinct_responses(responses), withdrawals(changes))
     joined = kept.join(latest_corrections(changes, fields), RESPONSE_KEY, "left")
-    m = F.col("corrections")
+    # SQL text per column: the ~54 corrected columns are built in one call each.
     corrected = {
-        c: F.when(F.map_contains_key(m, c), m[c].cast(types[c])).otherwise(F.col(c)) for c in fields
+        c: f"CASE WHEN map_contains_key(corrections, '{c}') THEN CAST(corrections['{c}'] AS {types[c]}) "
+           f"ELSE `{c}` END AS `{c}`"
+        for c in fields
     }
-    return joined.select(
-        *[corrected.get(c, F.col(c)).alias(c) for c in responses.columns],
-        F.coalesce(F.size(m), F.lit(0)).alias("corrections_applied"),
+    return joined.selectExpr(
+        *[corrected.get(c, f"`{c}`") for c in responses.columns],
+        "coalesce(size(corrections), 0) AS corrections_applied",
     )
