@@ -254,3 +254,41 @@ def test_rasch_difficulties_are_centred(spark, data_root, folder_name):
     for _, grp in got.groupby("scale"):
         assert abs(grp.difficulty.mean()) < 1e-6
         assert np.isfinite(grp.difficulty).all()
+
+
+def test_rasch_recovers_known_difficulties(spark):
+    from moodgauge.operators.psychometrics import rasch_item_difficulty
+    from moodgauge.spec import dass42
+
+    # Made-up respondents drawn from a partial-credit model with known item difficulties.
+    inst = dass42()
+    rng = np.random.default_rng(3)
+    persons = 4000
+    steps = np.array([-1.0, 0.0, 1.0])
+    truth = {}
+    answers = {}
+    for s in inst.scales:
+        items = inst.scale_items(s)
+        b = np.linspace(-1.0, 1.0, len(items))
+        rng.shuffle(b)
+        theta = rng.normal(0.0, 1.2, persons)
+        for j, it in enumerate(items):
+            delta = b[j] + steps
+            logits = np.concatenate(
+                [np.zeros((persons, 1)), np.cumsum(theta[:, None] - delta[None, :], axis=1)], axis=1
+            )
+            p = np.exp(logits - logits.max(axis=1, keepdims=True))
+            p /= p.sum(axis=1, keepdims=True)
+            x = (p.cumsum(axis=1) < rng.random((persons, 1))).sum(axis=1)
+            answers[it.column] = x + it.answer_min
+            truth[it.item_no] = b[j]
+    cols = [f"q{i}a" for i in range(1, 43)]
+    rows = [(pid, *[int(answers[c][pid]) for c in cols]) for pid in range(persons)]
+    df = spark.createDataFrame(rows, "response_id bigint, " + ", ".join(f"{c} int" for c in cols))
+    got = rasch_item_difficulty(spark, df, inst).toPandas()
+    for s, grp in got.groupby("scale"):
+        est = grp.set_index("item_no").difficulty
+        true = pd.Series({i: truth[i] for i in est.index})
+        true = true - true.mean()
+        assert np.corrcoef(est, true)[0, 1] > 0.97, s
+        assert np.max(np.abs(est - true)) < 0.3, s
