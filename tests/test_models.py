@@ -292,3 +292,27 @@ def test_rasch_recovers_known_difficulties(spark):
         true = true - true.mean()
         assert np.corrcoef(est, true)[0, 1] > 0.97, s
         assert np.max(np.abs(est - true)) < 0.3, s
+
+
+def test_clusters_recover_separated_profiles(spark):
+    from moodgauge.operators.psychometrics import answer_profile_clusters
+    from moodgauge.spec import dass42
+
+    # Made-up respondents around three distinct answer profiles, one answer in ten changed.
+    rng = np.random.default_rng(8)
+    profiles = np.array([[1] * 42, [4] * 42, [1, 4] * 21])
+    sizes = [500, 300, 200]
+    rows, rid = [], 0
+    for profile, size in zip(profiles, sizes):
+        for _ in range(size):
+            answers = profile.copy()
+            flip = rng.random(42) < 0.1
+            answers[flip] = rng.integers(1, 5, flip.sum())
+            rows.append((rid, *[int(a) for a in answers]))
+            rid += 1
+    df = spark.createDataFrame(rows, "response_id bigint, " + ", ".join(f"q{i}a int" for i in range(1, 43)))
+    got = answer_profile_clusters(df, dass42(), k=3).toPandas()
+    assert sorted(got.n) == sorted(sizes)
+    for profile in profiles:
+        nearest = min(np.abs(np.array(c) - profile).mean() for c in got.centroid)
+        assert nearest < 0.35
