@@ -316,3 +316,26 @@ def test_clusters_recover_separated_profiles(spark):
     for profile in profiles:
         nearest = min(np.abs(np.array(c) - profile).mean() for c in got.centroid)
         assert nearest < 0.35
+
+
+def test_factor_loadings_recover_three_scales(spark):
+    from moodgauge.operators.psychometrics import item_factor_loadings
+    from moodgauge.spec import dass42
+
+    # Made-up respondents: one latent factor per scale drives that scale's 14 answers.
+    inst = dass42()
+    rng = np.random.default_rng(21)
+    persons = 3000
+    latent = {s: rng.normal(size=persons) for s in inst.scales}
+    answers = {}
+    for s in inst.scales:
+        for it in inst.scale_items(s):
+            raw = 2.5 + 0.9 * latent[s] + rng.normal(scale=0.6, size=persons)
+            answers[it.column] = np.clip(np.rint(raw), 1, 4).astype(int)
+    cols = [f"q{i}a" for i in range(1, 43)]
+    rows = [(pid, *[int(answers[c][pid]) for c in cols]) for pid in range(persons)]
+    df = spark.createDataFrame(rows, "response_id bigint, " + ", ".join(f"{c} int" for c in cols))
+    got = item_factor_loadings(spark, df, inst).toPandas()
+    assert sorted(got.groupby("factor").factor_scale.first()) == sorted(inst.scales)
+    best = got.loc[got.groupby("item_no").loading.idxmax()]
+    assert (best.factor_scale == best.scale).all()
