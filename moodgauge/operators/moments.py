@@ -1,7 +1,9 @@
 """Cross-product (Gram) matrices of numeric column sets, summed over all rows by Spark.
 
-Reliability, item-total correlations and the item correlation matrix all
-derive from the count, sums and cross-products of answer columns.  Each task
+The 42 x 42 item correlation matrix behind the principal components and the
+factor model derives from the count, sums and cross-products of the answer
+columns: 903 products per row, which numpy's matrix product does far faster
+than as separate SQL aggregates.  Each task
 multiplies its Arrow batch with numpy (``[1, x] ^T [1, x]`` over the rows
 where every column of the set is present) and emits the upper triangle as
 rows; one ``groupBy`` sums them.  What leaves the executors is
