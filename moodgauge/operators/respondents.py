@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodgauge.functions.scoring import band_rank, decode, level_of, scale_score
 from moodgauge.spec import DIMENSIONS, Instrument
@@ -21,9 +22,21 @@ RESPONSE_KEY = "response_id"
 RAW_DEMOGRAPHICS = ("gender", "age", "religion", "orientation", "married", "education")
 
 
+# Column types a hash aggregation can keep the first value of in place.
+FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def one_per_response(df: DataFrame, key: str = RESPONSE_KEY) -> DataFrame:
-    """Keep one row per response id (copies are identical, so any one will do)."""
-    return df.dropDuplicates([key])
+    """Keep one row per response id (copies are identical, so any one will do).
+
+    Rows of fixed-width values keep the first row per id.  Rows carrying text
+    or arrays are de-duplicated as whole rows instead: copies are whole-row
+    copies, so that is equally exact, and it stays a hash aggregation where
+    taking the first text or array value would sort every row.
+    """
+    if all(isinstance(f.dataType, FIXED_WIDTH) for f in df.schema.fields):
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def distinct_responses(df: DataFrame) -> DataFrame:
