@@ -32,18 +32,16 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set - a local session - a folder under the session's
-    warehouse location is chosen and registered as the checkpoint folder.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Where neither is set, a
+    local session uses a folder in its warehouse; a cluster gets an error, as its executors may not
+    see the folder that the driver would choose.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_moodgauge_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_moodgauge_checkpoints"
     return root.rstrip("/")
 
 
