@@ -5,9 +5,10 @@ first scatters the shingles over a ring, the second ranks the ring's places, shi
 each coordinate.  Documents that agree in a whole band of coordinates are candidates.
 
 Documents with equal sets are one class.  In a bucket of candidates each class is first compared with the
-bucket's smallest alone, which joins large groups of copies without pairing all their members.  Only classes
-that this leaves outside the group of their bucket's smallest are then compared with the others of the
-bucket, so a chain of similar documents isn't lost.
+bucket's smallest alone, which joins large groups of copies without pairing all their members.  Classes that
+this leaves apart are compared with members drawn by hash, another in each of their buckets.  Only what is
+then still outside a bucket's main group is compared with every document that shares one of its rarest
+shingles, so no chain of similar documents is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgauge.llm.components import components
@@ -28,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 #: Two documents of that similarity miss each other in all bands with a chance of 0.00002.
 BANDS, BAND_ROWS = 40, 5
+#: Times that documents outside their bucket's main group are compared with drawn members.
+DRAWS = 1
 
 _UPPER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -102,6 +105,35 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILAR * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def with_drawn(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Bucket members with their ``group``, and a member ``b`` of the bucket drawn by hash with its size and group (``main``)."""
+    placed = members.select("band", "key", "a", "n").join(groups.select(F.col("node").alias("a"), F.col("component").alias("group")), "a", "left")
+    placed = stored(placed.withColumn("group", F.coalesce("group", "a")), "bucket-groups")
+    drawn = placed.groupBy("band", "key").agg(
+        F.min(F.struct(F.xxhash64("a", "band", F.lit(turn)).alias("order"), "a", "n", "group")).alias("d"),
+        F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    drawn = drawn.select("band", "key", F.col("d.a").alias("b"), F.col("d.n").alias("m"), F.col("d.group").alias("main"))
+    return stored(placed.join(stored(drawn, "bucket-drawn"), ["band", "key"]), "bucket-groups")
+
+
+def sharing_rare(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of a node with an ``outside`` one of another group that can be similar, without pairing all.
+
+    Similar sets share most of their shingles, so they share one of the rarest quarter of each; a passage
+    that many documents have isn't among these and pairs nobody.  Any order of shingles would be
+    exact; by their number in these nodes it is also quick.
+    """
+    held = stored(sets.join(nodes.withColumnRenamed("a", "node"), "node").select("node", "outside", "group", F.size("set").alias("n"), F.explode("set").alias("shingle")), "held-shingles")
+    counted = held.join(stored(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by")), "shingle-counts"), "shingle")
+    turn = F.row_number().over(Window.partitionBy("node").orderBy("held_by", "shingle"))
+    rare = counted.withColumn("turn", turn).where(F.col("turn") <= F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1)
+    rare = stored(rare.select("shingle", F.col("node").alias("a"), "n", "group", "outside", (F.col("n") - F.col("turn") + 1).alias("rest")), "rare-shingles")
+    other = rare.where("outside").select("shingle", F.col("a").alias("c"), F.col("n").alias("k"), F.col("group").alias("other"), F.col("rest").alias("left"))
+    enough = (100 + SIMILAR) * F.least("rest", "left") >= SIMILAR * (F.col("n") + F.col("k"))  # if this is the first they share
+    return rare.join(other, "shingle").where((F.col("group") != F.col("other")) & _close(F.col("n"), F.col("k")) & enough).select(
+        F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -119,23 +151,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             "band", "key", F.col("s.a").alias("b"), F.col("s.n").alias("m")), "bucket-smallest")
     members = stored(rows.join(smallest, ["band", "key"]), "bucket-members")
 
-    to_smallest = stored(members.where((F.col("a") != F.col("b")) & _close(F.col("n"), F.col("m"))).select("a", "b").distinct(), "candidates")
     compared = members.select(F.col("a").alias("doc_id")).distinct()
     sets = stored(doc_texts(docs).join(compared, "doc_id", "left_semi").mapInArrow(_sets, "node long, set array<long>").dropDuplicates(["node"]), "shingle-sets")
-    links = stored(confirmed(to_smallest, sets), "near-links")
+    to_smallest = members.where((F.col("a") != F.col("b")) & _close(F.col("n"), F.col("m"))).select("a", "b").distinct()
+    links = stored(confirmed(stored(to_smallest, "candidates"), sets), "near-links")
+    groups = components(links)
+    for turn in range(DRAWS):
+        drawn = with_drawn(members, groups, turn)
+        pairs = drawn.where((F.col("group") != F.col("main")) & _close(F.col("n"), F.col("m"))).select("a", "b").distinct()
+        links = links.unionByName(stored(confirmed(stored(pairs, "candidates"), sets), "near-links"))
+        groups = components(links)
+
+    placed = with_drawn(members, groups, DRAWS)
+    apart = stored(placed.groupBy("a").agg(F.max(F.col("group") != F.col("main")).alias("outside"), F.first("group").alias("group")), "apart")
+    links = links.unionByName(confirmed(stored(sharing_rare(apart, sets), "candidates"), sets))
     groups = components(links)
-
-    own = groups.select(F.col("node").alias("a"), F.col("component").alias("group"))
-    its = groups.select(F.col("node").alias("b"), F.col("component").alias("main"))
-    placed = stored(
-        members.join(own, "a", "left").join(its, "b", "left").select(
-            "band", "key", "a", "n", "b", F.coalesce("group", "a").alias("group"), F.coalesce("main", "b").alias("main")), "bucket-groups")
-    outside = placed.where("group <> main").select("band", "key", F.col("a").alias("c"), F.col("n").alias("k"), F.col("group").alias("other"))
-    missed = placed.join(outside, ["band", "key"]).where(
-        (F.col("group") != F.col("other")) & (F.col("a") != F.col("b")) & _close(F.col("n"), F.col("k"))).select(
-        F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
-    more = confirmed(stored(missed, "candidates"), sets)
-    groups = components(links.unionByName(more))
 
     ids = classes.select("same", F.col("doc_id").alias("class")).join(
         groups.select(F.col("node").alias("class"), "component"), "class", "left").select("same", F.coalesce("component", "class").alias("component"))
