@@ -13,7 +13,7 @@ import struct
 
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 1_000_000  # per process, about 250 MB; beyond it the words start anew
+WORDS_KEPT = 1_500_000  # per process, about 300 MB; beyond it the words start anew
 
 # White space as the vocabularies' patterns define it (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -98,9 +98,12 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
+BLANK_LETTER = chr(BYTE_LETTERS[ord(" ")])
 
 
 def in_byte_letters(text: str) -> str:
+    if text.isascii() and text.removeprefix(" ").isalpha():
+        return text.replace(" ", BLANK_LETTER)
     return text.encode().decode("latin-1").translate(BYTE_LETTERS)
 
 

@@ -39,9 +39,9 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, rest = [], ids.astype("u2") if len(ids) and ids.max() < 1 << 16 else ids
         for b in range(int(ids.max()).bit_length() if len(ids) else 0)[::-1]:
-            bits = (rest >> b & 1).astype(bool)
+            bits = ((rest >> b).astype("u1") & 1).view(bool)
             planes.append(np.packbits(bits))
-            rest = np.concatenate((rest[~bits], rest[bits]))
+            rest = np.concatenate((np.compress(~bits, rest), np.compress(bits, rest)))
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -58,11 +58,11 @@ class WaveletMatrix:
         """All ids in order: the splits are undone from the lowest plane up."""
         out = np.zeros(self.length, "u2" if len(self.planes) <= 16 else "u4")
         for b, plane in enumerate(reversed(self.planes)):
-            bits = np.unpackbits(plane, count=self.length).astype(bool)
+            bits = np.unpackbits(plane, count=self.length).view(bool)
             before = np.empty_like(out)
             zeros = self.length - int(np.count_nonzero(bits))
-            before[~bits] = out[:zeros]
-            before[bits] = out[zeros:] | 1 << b
+            np.place(before, ~bits, out[:zeros])
+            np.place(before, bits, out[zeros:] | 1 << b)
             out = before
         return out
 
