@@ -39,16 +39,6 @@ def dimension_value(instrument: Instrument, dims: tuple[str, ...] = DIMENSIONS,
     return expr
 
 
-def dimension_rank(instrument: Instrument, dims: tuple[str, ...] = DIMENSIONS,
-                   dim_col: str = "dimension", code_col: str = "code") -> Column:
-    expr = None
-    for d in dims:
-        for c in instrument.codebook(d):
-            cond = (F.col(dim_col) == d) & (F.col(code_col) == c.code)
-            expr = F.when(cond, c.rank) if expr is None else expr.when(cond, c.rank)
-    return expr
-
-
 def known_dimension_code(instrument: Instrument, dims: tuple[str, ...] = DIMENSIONS,
                          dim_col: str = "dimension", code_col: str = "code") -> Column:
     cond = F.lit(False)

@@ -46,11 +46,6 @@ def percent(n: str, total: str, digits: int = 2, mode: str = "half_even") -> Col
     return F.expr(percent_sql(n, total, digits, mode))
 
 
-def percent_of(n: str, total: str) -> Column:
-    """Unrounded ``100 * n / total`` as a double (NULL when total is 0)."""
-    return F.try_divide(F.col(n).cast("double") * 100.0, F.col(total).cast("double"))
-
-
 def hundredths(n: str, total: str) -> Column:
     """``100 * n / total`` in hundredths of a percent, rounded half to even (a long)."""
     return F.expr(
@@ -61,12 +56,3 @@ def hundredths(n: str, total: str) -> Column:
 def hundredths_to_whole_percent(h: str) -> Column:
     """A sum of hundredths rounded half to even to a whole percent, as a double."""
     return F.expr(f"CAST({rounded_div_sql(_q(h), '100')} AS DOUBLE)")
-
-
-def round_half_even(col: Column, digits: int) -> Column:
-    """Banker's rounding of a double column (``bround``)."""
-    return F.bround(col, digits)
-
-
-def round_half_up(col: Column, digits: int) -> Column:
-    return F.round(col, digits)

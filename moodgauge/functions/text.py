@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def normalize_value(s: str | None) -> str | None:
-    """NFKC, case folded, white space runs made one space, trimmed; empty gives None."""
-    if s is None:
-        return None
-    out = " ".join(unicodedata.normalize("NFKC", s).casefold().split())
-    return out or None
-
-
 def _normalize_udf():
     # Built inside a function so the worker receives the code itself and does
     # not need this package installed.

@@ -50,23 +50,12 @@ def distinct_responses(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def score_scales(df: DataFrame, instrument: Instrument, scales: tuple[str, ...] | None = None) -> DataFrame:
-    """Add one integer score column per scale, named after the scale."""
-    scales = scales or instrument.scales
-    return df.withColumns({s: scale_score(instrument, s) for s in scales})
-
-
 def rank_columns(instrument: Instrument, preset: str = "compat", suffix: str = "_rank",
                  scales: tuple[str, ...] | None = None) -> dict[str, Column]:
     scales = scales or instrument.scales
     return {f"{s}{suffix}": band_rank(F.col(s), instrument.scale_bands(preset, s)) for s in scales}
 
 
-def with_ranks(df: DataFrame, instrument: Instrument, preset: str = "compat", suffix: str = "_rank") -> DataFrame:
-    """Add ``<scale>_rank``: the level rank of each score under a band preset."""
-    return df.withColumns(rank_columns(instrument, preset, suffix))
-
-
 def with_levels(df: DataFrame, instrument: Instrument, preset: str = "compat") -> DataFrame:
     """Add ``<scale>_level``, the label of ``<scale>_rank``."""
     return df.withColumns(

@@ -9,10 +9,6 @@ from moodgauge.functions.labels import dimension_value, known_dimension_code
 from moodgauge.operators.respondents import RESPONSE_KEY, scored, stack_dimensions
 from moodgauge.spec import DIMENSIONS, Instrument
 
-# A norm table has one row per observed (scale, score); above this many rows it
-# is not broadcast to the executors and the join shuffles instead.
-MAX_BROADCAST_NORM_ROWS = 200_000
-
 
 def scale_scores_long(resp: DataFrame, instrument: Instrument, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(kept..., scale, score)`` with NULL scores left out."""
@@ -49,24 +45,16 @@ def score_norms(responses: DataFrame, instrument: Instrument) -> DataFrame:
 def respondent_percentiles(spark: SparkSession, responses: DataFrame, instrument: Instrument) -> DataFrame:
     """Each respondent's percentile rank on each scale (NULL where the score is NULL).
 
-    The norm table has one row per observed score.  Its size is checked; when
-    it is within ``MAX_BROADCAST_NORM_ROWS`` it is broadcast and joined once
-    per scale to the respondent table without shuffling respondents, otherwise
-    the joins shuffle.
+    The norm table has one row per observed score and is joined once per scale; Spark picks the join
+    by its measured size.
     """
     resp = scored(responses, instrument, preset=None)
     norms = norms_from_histogram(
         scale_scores_long(resp, instrument).groupBy("scale", "score").agg(F.count(F.lit(1)).alias("n"))
     ).select("scale", "score", "percentile")
-    rows = norms.limit(MAX_BROADCAST_NORM_ROWS + 1).collect()
-    if len(rows) <= MAX_BROADCAST_NORM_ROWS:
-        small = spark.createDataFrame(rows, "scale string, score int, percentile double")
-        lookup = F.broadcast(small)
-    else:
-        lookup = norms
     out = resp.select(RESPONSE_KEY, *instrument.scales)
     for s in instrument.scales:
-        side = lookup.where(F.col("scale") == s).select(
+        side = norms.where(F.col("scale") == s).select(
             F.col("score").alias(s), F.col("percentile").alias(f"{s}_percentile")
         )
         out = out.join(side, on=s, how="left")

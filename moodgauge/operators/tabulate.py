@@ -34,18 +34,8 @@ def keep_severe(df: DataFrame, rank_col: str = "level_rank", min_rank: int = SEV
     return df.where(F.col(rank_col) >= min_rank)
 
 
-def min_group_size(df: DataFrame, min_total: int = 2, total_col: str = "total") -> DataFrame:
-    """Drop groups whose total (not cell count) is below ``min_total``."""
-    return df.where(F.col(total_col) >= min_total)
-
-
 # -- aggregates --------------------------------------------------------------
 
-def frequency(df: DataFrame, key: str | Column, name: str = "n") -> DataFrame:
-    """Row count per value of one key."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
 def cross_counts(df: DataFrame, rank_col: str, *groups: str) -> DataFrame:
     """Long-form counts per (groups, level_rank); rows with NULL rank are left out, empty cells have no row."""
     return (
@@ -55,11 +45,6 @@ def cross_counts(df: DataFrame, rank_col: str, *groups: str) -> DataFrame:
     )
 
 
-def group_totals(counts: DataFrame, *by: str) -> DataFrame:
-    """Sum of cell counts per group."""
-    return counts.groupBy(*by).agg(F.sum("n").cast("long").alias("total"))
-
-
 def with_group_total(counts: DataFrame, *by: str) -> DataFrame:
     """Add ``total``: the group's sum of ``n``, computed by a window over the aggregated cells."""
     return counts.withColumn("total", F.sum("n").over(Window.partitionBy(*by)).cast("long"))
@@ -111,16 +96,6 @@ def dimension_ranks(instrument: Instrument, spark: SparkSession, dim: str) -> Da
     )
 
 
-def with_level_rank(df: DataFrame, ranks: DataFrame, level_col: str = "level") -> DataFrame:
-    """Attach ``level_rank`` to a level label by a join with the literal rank table."""
-    return df.join(F.broadcast(ranks), on=level_col, how="left")
-
-
-def with_dimension_rank(df: DataFrame, ranks: DataFrame, dim: str) -> DataFrame:
-    """Attach ``<dim>_rank`` (for example the schooling order of education labels)."""
-    return df.join(F.broadcast(ranks), on=dim, how="left")
-
-
 def label_cells(df: DataFrame, instrument: Instrument, scale: str, dims: tuple[str, ...] = (),
                 preset: str = "compat", ranked_dims: tuple[str, ...] = ()) -> DataFrame:
     """Turn aggregated codes into labels: ``level`` from ``level_rank`` and each dim's label.
@@ -137,10 +112,6 @@ def label_cells(df: DataFrame, instrument: Instrument, scale: str, dims: tuple[s
 
 # -- orderings ---------------------------------------------------------------
 
-def order_by_level(df: DataFrame, *tie_breakers: str) -> DataFrame:
-    return df.orderBy("level_rank", *tie_breakers)
-
-
 def order_by_level_and_dimension(df: DataFrame, dim: str, *tie_breakers: str) -> DataFrame:
     return df.orderBy("level_rank", f"{dim}_rank", *tie_breakers)
 
@@ -148,8 +119,3 @@ def order_by_level_and_dimension(df: DataFrame, dim: str, *tie_breakers: str) ->
 def order_by_share(df: DataFrame, *tie_breakers: str) -> DataFrame:
     """Ascending prevalence, with the remaining keys breaking ties."""
     return df.orderBy("pct", *tie_breakers)
-
-
-def sort_within_partitions(df: DataFrame, *keys: str) -> DataFrame:
-    """Order rows inside each partition only (SQL ``SORT BY``)."""
-    return df.sortWithinPartitions(*keys)

@@ -86,9 +86,11 @@ def scored_respondents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_respondents(spark: SparkSession, folder: str) -> DataFrame:
-    """Score, rank and level per scale with decoded demographic labels and age."""
+    """Score, rank and level per scale with decoded demographic labels and age; also a view for SQL."""
     s = Survey(spark, folder)
-    return labelled_table(s.responses, s.instrument)
+    labelled = labelled_table(s.responses, s.instrument)
+    register_view(labelled)
+    return labelled
 
 
 def register_view(df: DataFrame, name: str = LABELLED_VIEW) -> str:

@@ -23,7 +23,7 @@ MAX_FILES_PER_BATCH = 1000
 
 
 def _run(spark: SparkSession, folder: str, name: str, keys: list[str]) -> tuple[Q.StreamRun, DataFrame]:
-    path = tables.table_path(folder, tables.RESPONSES)
+    path = tables.table_path(spark, folder, tables.RESPONSES)
     schema = spark.read.parquet(path).schema
     base = scratch_folder(spark, name)
     run = Q.StreamRun(f"{base}/checkpoint", UpsertLog(f"{base}/sink", keys))

@@ -1,4 +1,4 @@
-"""Session helpers: a configured local session and the shared checkpoint folder."""
+"""The shared folder for checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,29 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Streaming de-duplication keeps every response id seen; RocksDB keeps that state on local disk
-# instead of the executor heap.  Clusters should set the same provider.
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "moodgauge") -> SparkSession:
-    """A local session for trying the library out; clusters bring their own."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-        .getOrCreate()
-    )
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 

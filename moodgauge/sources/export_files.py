@@ -36,11 +36,6 @@ EXPORT_SCHEMA: list[tuple[str, str]] = (
 # Tokens that mean NULL in an export file.
 NULL_TOKENS = ("", "NA", "NULL")
 
-# Header tables of at most this many files are broadcast: a header row (text, names, kinds,
-# positions) is about 1.5 KB, so the broadcast stays near 15 MB.  Beyond it the join
-# shuffles on file_name, and adaptive execution splits a file holding many lines.
-MAX_BROADCAST_FILES = 10_000
-
 _INT_RE = r"^-?[0-9]+$"
 _TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -76,14 +71,10 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
     headers = headers.withColumn("names", F.transform(F.split("header", "\t", -1), lambda x: F.lower(F.trim(x))))
     headers = headers.withColumn("kinds", F.transform("names", _kind_of))
-    headers = headers.withColumn(
+    return headers.withColumn(
         "pos",
         F.struct(*[F.array_position("names", F.lit(n)).cast("int").alias(n) for n, _ in EXPORT_SCHEMA]),
     )
-    rows = headers.limit(MAX_BROADCAST_FILES + 1).collect()
-    if len(rows) <= MAX_BROADCAST_FILES:
-        return F.broadcast(lines.sparkSession.createDataFrame(rows, headers.schema))
-    return headers
 
 
 def _valid_field(value: Column, kind: Column) -> Column:

@@ -8,8 +8,6 @@ itself never leaves the executors.
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import SparkSession
 
 from moodgauge.sources.tables import (
@@ -24,9 +22,6 @@ from moodgauge.spec import Band, Code, Instrument, Item
 # an instrument definition and must not be pulled to the driver.
 MAX_INSTRUMENT_ROWS = 10_000
 
-_cache: dict[tuple[str, str], Instrument] = {}
-_lock = threading.Lock()
-
 
 def _bounded_rows(df, what: str):
     rows = df.limit(MAX_INSTRUMENT_ROWS + 1).collect()
@@ -36,12 +31,7 @@ def _bounded_rows(df, what: str):
 
 
 def load_instrument(spark: SparkSession, folder: str) -> Instrument:
-    """Read items, severity bands and codebooks from ``folder`` (memoised per folder)."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    with _lock:
-        if key in _cache:
-            return _cache[key]
-
+    """Read items, severity bands and codebooks from ``folder``."""
     items_rows = _bounded_rows(
         read_table(spark, folder, INSTRUMENT_ITEMS).select(
             "item_no", "column_name", "scale", "answer_min", "answer_max"
@@ -87,11 +77,8 @@ def load_instrument(spark: SparkSession, folder: str) -> Instrument:
             int(r.code), r.label, int(r.label_rank)
         )
 
-    instrument = Instrument(
+    return Instrument(
         items,
         {p: tuple(sorted(b, key=lambda x: (x.scale, x.rank, x.low or -1))) for p, b in bands.items()},
         {d: tuple(sorted(c.values(), key=lambda x: x.code)) for d, c in codebooks.items()},
     )
-    with _lock:
-        _cache[key] = instrument
-    return instrument

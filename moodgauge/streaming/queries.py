@@ -21,6 +21,7 @@ from moodgauge.functions.labels import level_label
 from moodgauge.functions.scoring import scale_score
 from moodgauge.functions.timeparts import utc_day, utc_hour
 from moodgauge.operators.respondents import RESPONSE_KEY, rank_columns
+from moodgauge.sources.tables import path_status
 from moodgauge.spec import SEVERE_MIN_RANK, Instrument
 from moodgauge.streaming.sinks import UpsertLog
 
@@ -30,19 +31,12 @@ def response_stream(spark: SparkSession, path: str, schema, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet") and not _is_folder(spark, path):
+    if path.rstrip("/").endswith(".parquet") and path_status(spark, path) != "folder":
         # A single file: a one-file glob keeps the parent folder as base path.
         path = path.rstrip("/")[:-1] + "[t]"
     return reader.parquet(path)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def _scored_once(stream: DataFrame, instrument: Instrument, keep: list) -> DataFrame:
     """Ranks per scale and kept columns, one row per response id across all batches."""
     narrowed = stream.select(

@@ -9,11 +9,11 @@ one aggregation.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodgauge.sources.tables import path_status
+
 
 class UpsertLog:
     def __init__(self, path: str, keys: list[str]):
@@ -23,17 +23,9 @@ class UpsertLog:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def exists(self, spark: SparkSession) -> bool:
-        if "://" not in self.path:
-            return os.path.isdir(self.path) and any(n.startswith("batch_id=") for n in os.listdir(self.path))
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def latest(self, spark: SparkSession, schema: str) -> DataFrame:
         """Per key, the row written by the latest batch."""
-        if not self.exists(spark):
+        if path_status(spark, self.path) is None:
             return spark.createDataFrame([], schema)
         rows = spark.read.schema(f"{schema}, batch_id long").option("basePath", self.path).parquet(
             f"{self.path}/batch_id=*"

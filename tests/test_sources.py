@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from compare import rows_equal
 from moodgauge.operators.respondents import scored
+from moodgauge.operators.quality import duplicate_submissions
 from moodgauge.plans import reports
 from moodgauge.plans.survey import Survey
 from moodgauge.sources import tables
+from moodgauge.sources.instrument import load_instrument
 
 
 def _write_tsv(df):
@@ -41,3 +43,26 @@ def test_inferred_types_score_like_parquet(spark, sf001):
     ok, why = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], want.columns)
     assert ok, why
     assert back.where(F.col("q1a").isNull()).count() == flat.where(F.col("q1a").isNull()).count()
+
+
+def test_schema_binds_columns_by_header_name(spark, tmp_path):
+    (tmp_path / "answers.tsv").write_text("B\tnote\ta\n1\tsome, text\t2\n")
+    back = tables.read_responses(spark, str(tmp_path / "answers.tsv"), schema="a int, b int")
+    assert [tuple(r) for r in back.collect()] == [(2, 1)]
+
+
+def test_instrument_follows_its_tables(spark, odd, tmp_path):
+    for name in ("instrument_items", "severity_bands", "codebook_entries"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(str(tmp_path / name))
+    before = load_instrument(spark, str(tmp_path))
+    bands = spark.read.parquet(f"{odd}/severity_bands.parquet")
+    bands.withColumn("level", F.upper("level")).write.mode("overwrite").parquet(f"file:{tmp_path}/severity_bands")
+    spark.catalog.refreshByPath(str(tmp_path))
+    after = load_instrument(spark, f"file:{tmp_path}")
+    assert before.bands != after.bands
+
+
+def test_null_positions_in_arrays_make_versions(spark):
+    rows = [(1, [1, None, 2]), (1, [1, 2, None]), (2, [None]), (2, [None])]
+    found = duplicate_submissions(spark.createDataFrame(rows, "response_id long, elapsed_ms array<int>")).collect()
+    assert {r.response_id: r.versions for r in found} == {1: 2, 2: 1}

@@ -46,3 +46,11 @@ def test_restart_resumes_without_recounting(spark, odd):
     assert ok, why
     batches = [d for d in os.listdir(f"{base}/sink") if d.startswith("batch_id=")]
     assert len(batches) >= 4
+
+
+def test_sink_reads_back_from_a_uri(spark, tmp_path):
+    sink = UpsertLog(f"file:{tmp_path}/sink", ["k"])
+    assert sink.latest(spark, "k int, n long").count() == 0
+    for batch, n in enumerate((5, 7)):
+        sink.write_batch(spark.createDataFrame([(1, n)], "k int, n long"), batch)
+    assert [tuple(r) for r in sink.latest(spark, "k int, n long").collect()] == [(1, 7)]
