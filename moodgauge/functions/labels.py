@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgauge.functions.scoring import known_code
@@ -39,9 +39,12 @@ def dimension_value(instrument: Instrument, dims: tuple[str, ...] = DIMENSIONS,
     return expr
 
 
-def known_dimension_code(instrument: Instrument, dims: tuple[str, ...] = DIMENSIONS,
-                         dim_col: str = "dimension", code_col: str = "code") -> Column:
-    cond = F.lit(False)
+def keep_known_groups(df: DataFrame, instrument: Instrument, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """Keep (``dimension``, ``code``) rows with a codebook entry; codes that share a label get the same code."""
+    dimension, code = F.col("dimension"), F.col("code")
+    known, group = F.lit(False), code
     for d in dims:
-        cond = cond | ((F.col(dim_col) == d) & known_code(F.col(code_col), instrument.codebook(d)))
-    return cond
+        known = known | ((dimension == d) & known_code(code, instrument.codebook(d)))
+        for other, first in instrument.shared_labels(d).items():
+            group = F.when((dimension == d) & (code == other), first).otherwise(group)
+    return df.where(known).withColumn("code", group)

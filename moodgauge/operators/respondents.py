@@ -73,13 +73,15 @@ def scored(responses: DataFrame, instrument: Instrument, keep: tuple[str, ...] =
     """One row per response: ``response_id``, kept columns, scale scores and (optionally) ranks.
 
     Derived columns are computed before the copies are dropped so the shuffle
-    carries only what the caller keeps.
+    carries only what the caller keeps.  Where ``responses`` has no ``response_id``, every row is a
+    respondent of its own.
     """
     cols: dict[str, Column] = {s: scale_score(instrument, s) for s in instrument.scales}
-    df = responses.select(F.col(RESPONSE_KEY), *[F.col(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
+    key = [RESPONSE_KEY] if RESPONSE_KEY in responses.columns else []
+    df = responses.select(*key, *keep, *[c.alias(n) for n, c in cols.items()])
     if preset is not None:
         df = df.withColumns(rank_columns(instrument, preset))
-    return one_per_response(df)
+    return one_per_response(df) if key else df
 
 
 def scored_respondents(responses: DataFrame, instrument: Instrument) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodgauge.functions.labels import dimension_value, known_dimension_code
+from moodgauge.functions.labels import dimension_value, keep_known_groups
 from moodgauge.operators.respondents import RESPONSE_KEY, scored, stack_dimensions
 from moodgauge.spec import DIMENSIONS, Instrument
 
@@ -66,7 +66,7 @@ def score_summary_by_group(responses: DataFrame, instrument: Instrument,
     """Mean, sample SD, min and max of each scale's score per known group of each demographic."""
     resp = scored(responses, instrument, keep=dims, preset=None)
     long = stack_dimensions(scale_scores_long(resp, instrument, keep=dims), dims, keep=("scale", "score"))
-    long = long.where(known_dimension_code(instrument, dims))
+    long = keep_known_groups(long, instrument, dims)
     agg = long.groupBy("scale", "dimension", "code").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("score").alias("mean_score"),

@@ -25,8 +25,13 @@ def drop_unknown(df: DataFrame, dim: str) -> DataFrame:
 
 
 def keep_known_codes(df: DataFrame, dim: str, instrument: Instrument) -> DataFrame:
-    """Keep rows whose integer code has a codebook entry (0, NULL, out of range dropped)."""
-    return df.where(known_code(F.col(dim), instrument.codebook(dim)))
+    """Keep rows whose integer code has a codebook entry (0, NULL, out of range dropped).
+
+    Codes that share a label are one group and get the same code.
+    """
+    known = df.where(known_code(F.col(dim), instrument.codebook(dim)))
+    shared = instrument.shared_labels(dim)
+    return known.replace(shared, subset=[dim]) if shared else known
 
 
 def keep_severe(df: DataFrame, rank_col: str = "level_rank", min_rank: int = SEVERE_MIN_RANK) -> DataFrame:
@@ -92,7 +97,7 @@ def level_ranks(instrument: Instrument, spark: SparkSession, preset: str = "comp
 
 def dimension_ranks(instrument: Instrument, spark: SparkSession, dim: str) -> DataFrame:
     return rank_table(
-        spark, tuple((c.rank, c.label) for c in instrument.codebook(dim)), f"{dim}_rank", dim
+        spark, tuple(dict.fromkeys((c.rank, c.label) for c in instrument.codebook(dim))), f"{dim}_rank", dim
     )
 
 

@@ -130,11 +130,17 @@ def rasch_item_difficulty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """k-means clusters of complete answer profiles."""
+    """The cluster of similar answer profiles that each complete response belongs to."""
     s = Survey(spark, folder)
     return psychometrics.answer_profile_clusters(s.responses, s.instrument)
 
 
+def answer_profile_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, mean scores and centroid of each cluster of answer profiles."""
+    s = Survey(spark, folder)
+    return psychometrics.cluster_summary(s.responses, s.instrument)
+
+
 def severe_depression_odds_model(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic model of severe-or-worse depression on gender, orientation, marital status and education."""
     s = Survey(spark, folder)

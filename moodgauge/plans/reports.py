@@ -26,7 +26,7 @@ from moodgauge.functions.rounding import percent, percent_sql, rounded_div_sql
 from moodgauge.functions.scoring import band_rank, decode, known_code
 from moodgauge.functions.labels import (
     dimension_value,
-    known_dimension_code,
+    keep_known_groups,
     level_label,
     scale_order,
 )
@@ -324,7 +324,7 @@ def dimension_cells_of(resp: DataFrame, instrument: Instrument, dims: tuple[str,
     long = stack_scales(resp, instrument.scales, keep=dims).where(F.col("level_rank").isNotNull())
     long = stack_dimensions(long, dims, keep=("scale", "level_rank"))
     return (
-        long.where(known_dimension_code(instrument, dims))
+        keep_known_groups(long, instrument, dims)
         .groupBy("scale", "dimension", "code", "level_rank")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -366,7 +366,7 @@ def group_prevalence_by_dimension(spark: SparkSession, folder: str) -> DataFrame
 def prevalence_profile_of(resp: DataFrame, instrument: Instrument, dims: tuple[str, ...] = DIMENSIONS) -> DataFrame:
     """``scale, dimension, code, n_severe, total`` for every known group, zeros included."""
     long = stack_dimensions(resp, dims, keep=tuple(f"{s}_rank" for s in instrument.scales))
-    long = long.where(known_dimension_code(instrument, dims))
+    long = keep_known_groups(long, instrument, dims)
     return severe_counts(long, instrument, keys=["dimension", "code"])
 
 

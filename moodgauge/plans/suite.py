@@ -20,14 +20,17 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodgauge.operators import consent
+from moodgauge.operators import consent, corrections
 from moodgauge.operators.respondents import RAW_DEMOGRAPHICS, RESPONSE_KEY, decode_codes, scored, with_levels
 from moodgauge.plans import reports as R
 from moodgauge.plans.survey import Survey
 from moodgauge.session import scratch_folder
 from moodgauge.sources import tables
-from moodgauge.spec import DIMENSIONS
+from moodgauge.sources.instrument import load_instrument
+from moodgauge.sources.survey_files import parse_survey_lines, read_survey_lines
+from moodgauge.spec import DIMENSIONS, Instrument
 
 SUITE_VIEW = "suite_labelled_respondents"
 
@@ -36,10 +39,11 @@ def report_tables(spark: SparkSession, resp: DataFrame, instrument) -> dict[str,
     """The analysis's seventeen result tables from a respondent table."""
     labelled = decode_codes(with_levels(resp, instrument), instrument)
     per_scale = [c for s in instrument.scales for c in (s, f"{s}_rank", f"{s}_level")]
-    labelled = labelled.select(RESPONSE_KEY, *per_scale, *DIMENSIONS, "age")
+    key = [RESPONSE_KEY] if RESPONSE_KEY in resp.columns else []
+    labelled = labelled.select(*key, *per_scale, *DIMENSIONS, "age")
     R.register_view(labelled, SUITE_VIEW)
     return {
-        "scored_respondents": resp.select(RESPONSE_KEY, *instrument.scales, *RAW_DEMOGRAPHICS),
+        "scored_respondents": resp.select(*key, *instrument.scales, *RAW_DEMOGRAPHICS),
         "labelled_respondents": labelled,
         "severity_distribution": R.severity_distribution_of(resp, instrument),
         "severe_share_by_scale": R.severe_share_by_scale_of(resp, instrument),
@@ -72,9 +76,21 @@ def run_report_suite(spark: SparkSession, folder: str, out: str, erase_withdrawn
         audit.write.mode("overwrite").parquet(f"{out}/erasure_audit")
         audit = spark.read.parquet(f"{out}/erasure_audit")
         responses = consent.erase(responses, audit)
-    respondents = scored(responses, s.instrument, keep=RAW_DEMOGRAPHICS, preset="compat")
+    return write_reports(responses, s.instrument, out, parallel_writes)
+
+
+def write_reports(responses: DataFrame, instrument: Instrument, out: str, parallel_writes: int = 4) -> DataFrame:
+    """Score ``responses`` once, write the seventeen report tables under ``out`` and return the manifest."""
+    spark = responses.sparkSession
+    respondents = scored(responses, instrument, keep=RAW_DEMOGRAPHICS, preset="compat")
     respondents.write.mode("overwrite").parquet(f"{out}/respondents")
     resp = spark.read.parquet(f"{out}/respondents")
+    return write_tables(report_tables(spark, resp, instrument), out, parallel_writes)
+
+
+def write_tables(reports: dict[str, DataFrame], out: str, parallel_writes: int = 4) -> DataFrame:
+    """Write each report to its own folder under ``out``; return name, path and row count of each."""
+    spark = next(iter(reports.values())).sparkSession
 
     def write(item):
         name, df = item
@@ -86,10 +102,85 @@ def run_report_suite(spark: SparkSession, folder: str, out: str, erase_withdrawn
     # The reports are independent jobs over one stored table; submitting a few at once keeps
     # the cluster busy while small jobs finish their last tasks.
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        manifest = list(pool.map(write, report_tables(spark, resp, s.instrument).items()))
+        manifest = list(pool.map(write, reports.items()))
     return spark.createDataFrame(manifest, "report string, path string, rows long")
 
 
 def notebook_report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole analysis into a fresh folder under the session's checkpoint folder."""
     return run_report_suite(spark, folder, scratch_folder(spark, "report-suite"))
+
+
+#: The scale that each report is about; the other reports have a ``scale`` column or are row-level tables.
+REPORT_SCALES = {
+    "anxiety_by_orientation": "anxiety",
+    "severe_anxiety_by_orientation": "anxiety",
+    "anxiety_by_gender": "anxiety",
+    "anxiety_by_education": "anxiety",
+    "anxiety_by_marital_status": "anxiety",
+    "severe_anxiety_by_age": "anxiety",
+    "depression_by_gender": "depression",
+    "depression_by_religion": "depression",
+    "severe_depression_by_religion": "depression",
+    "depression_by_marital_status": "depression",
+    "stress_by_education": "stress",
+    "stress_by_religion": "stress",
+    "severe_stress_by_religion": "stress",
+}
+
+
+def stacked_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The fifteen aggregated reports written under ``out`` as one table; columns that a report lacks are NULL."""
+    stacked = None
+    for name in ("severity_distribution", "severe_share_by_scale", *REPORT_SCALES):
+        report = spark.read.parquet(f"{out}/{name}")
+        group = next((c for c in (*DIMENSIONS, "age") if c in report.columns), None)
+        columns = {
+            "scale string": F.lit(REPORT_SCALES[name]) if name in REPORT_SCALES else F.col("scale"),
+            "value string": F.col(group) if group else F.lit(None),
+            **{c: F.col(c.split()[0]) if c.split()[0] in report.columns else F.lit(None)
+               for c in ("level string", "level_rank int", "n bigint", "total bigint", "pct double")},
+        }
+        rows = report.select(F.lit(name).alias("report"), *[
+            value.cast(c.split()[1]).alias(c.split()[0]) for c, value in columns.items()])
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked
+
+
+def run_file_suite(spark: SparkSession, path: str, instrument: Instrument, out: str) -> DataFrame:
+    """All report tables from tab-separated survey files at ``path``; returns the manifest."""
+    return write_reports(parse_survey_lines(read_survey_lines(spark, path), instrument), instrument, out)
+
+
+def raw_file_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole analysis on survey files without a respondent key: each line counts as one respondent."""
+    instrument, out = load_instrument(spark, folder), scratch_folder(spark, "file-reports")
+    lines = tables.read_table(spark, folder, tables.SURVEY_FILE_LINES)
+    write_reports(parse_survey_lines(lines, instrument), instrument, out)
+    return stacked_reports(spark, out)
+
+
+#: Batch severity reports beside those of the suite; each reads its respondents from a folder of tables.
+FURTHER_REPORTS = (
+    R.published_severity_distribution, R.level_counts_by_dimension, R.level_shares_by_dimension,
+    R.group_prevalence_by_dimension, R.prevalence_profile, R.prevalence_gaps, R.extreme_groups,
+    R.severity_by_country, R.monthly_prevalence_trend, R.prevalence_by_gender_and_education,
+    R.severe_share_by_age_all_scales, R.comorbidity_patterns, R.band_preset_disagreements,
+)
+
+
+def corrected_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every severity report recomputed on curated responses: withdrawals left out, corrections applied.
+
+    The curated responses are written beside copies of the instrument tables, so that any query can
+    run on that folder; the further reports are written there too.
+    """
+    instrument, out = load_instrument(spark, folder), scratch_folder(spark, "corrected-reports")
+    curated = f"{out}/tables"
+    for name in (tables.INSTRUMENT_ITEMS, tables.SEVERITY_BANDS, tables.CODEBOOK_ENTRIES):
+        tables.read_table(spark, folder, name).write.parquet(f"{curated}/{name}")
+    changes = tables.response_changes(spark, folder)
+    corrections.apply_corrections(tables.responses(spark, folder), changes, instrument).write.parquet(f"{curated}/responses")
+    write_reports(tables.responses(spark, curated), instrument, out)
+    write_tables({report.__name__: report(spark, curated) for report in FURTHER_REPORTS}, out)
+    return stacked_reports(spark, out)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 RESPONSES = "responses"
 EXPORT_LINES = "export_lines"
+SURVEY_FILE_LINES = "survey_file_lines"
 RESPONSE_CHANGES = "response_changes"
 COLLECTORS = "collectors"
 INSTRUMENT_ITEMS = "instrument_items"

@@ -103,6 +103,12 @@ class Instrument:
     def codebook(self, dimension: str) -> tuple[Code, ...]:
         return tuple(sorted(self.codebooks.get(dimension, ()), key=lambda c: (c.rank, c.code)))
 
+    def shared_labels(self, dimension: str) -> dict[int, int]:
+        """Codes whose label an earlier code of the codebook has, each with that earlier code."""
+        first: dict[str, int] = {}
+        groups = {c.code: first.setdefault(c.label, c.code) for c in self.codebook(dimension)}
+        return {code: group for code, group in groups.items() if code != group}
+
     def band_rank(self, preset: str, scale: str, score: int | None) -> int | None:
         """Plain-Python banding, used to check the Spark expressions."""
         for b in self.scale_bands(preset, scale):

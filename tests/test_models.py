@@ -237,7 +237,7 @@ def test_clusters_cover_complete_respondents(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     resp, items, _, _ = _tables(folder)
     complete = resp[list(items.column_name)].dropna()
-    got = C.answer_profile_clusters(spark, folder).toPandas()
+    got = C.answer_profile_cluster_summary(spark, folder).toPandas()
     assert got.n.sum() == len(complete)
     assert all(len(c) == 42 for c in got.centroid)
     scores = _scores(resp.loc[complete.index], items)
@@ -295,7 +295,7 @@ def test_rasch_recovers_known_difficulties(spark):
 
 
 def test_clusters_recover_separated_profiles(spark):
-    from moodgauge.operators.psychometrics import answer_profile_clusters
+    from moodgauge.operators.psychometrics import answer_profile_clusters, cluster_summary
     from moodgauge.spec import dass42
 
     # Made-up respondents around three distinct answer profiles, one answer in ten changed.
@@ -311,7 +311,10 @@ def test_clusters_recover_separated_profiles(spark):
             rows.append((rid, *[int(a) for a in answers]))
             rid += 1
     df = spark.createDataFrame(rows, "response_id bigint, " + ", ".join(f"q{i}a int" for i in range(1, 43)))
-    got = answer_profile_clusters(df, dass42(), k=3).toPandas()
+    own = answer_profile_clusters(df, dass42(), k=3).toPandas().sort_values("response_id").cluster.tolist()
+    assert len(own) == sum(sizes)
+    assert [len(set(own[a:b])) for a, b in ((0, 500), (500, 800), (800, 1000))] == [1, 1, 1]
+    got = cluster_summary(df, dass42(), k=3).toPandas()
     assert sorted(got.n) == sorted(sizes)
     for profile in profiles:
         nearest = min(np.abs(np.array(c) - profile).mean() for c in got.centroid)
