@@ -8,7 +8,7 @@ always meet under the same hash, wherever they are.
     everybody has is sent on once a batch) and then over the corpus.  A block that an earlier document has is
     removed whole.
 2.  Where one hash has different blocks, parts of them may still be equal.  Only their text is fetched,
-    and a suffix array of it finds the repeated strings.
+    and a run-compressed index of it (:mod:`moodgauge.llm.run_index`) finds the repeated strings.
 
 Texts move between machines once, and a second time only for documents with such parts.
 """
@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodgauge.llm.run_index import RunIndex
 from moodgauge.llm.tables import doc_texts, stored
 
 REPEATED = 50
@@ -177,30 +178,6 @@ def settle_blocks(buckets: int):
     return run
 
 
-def equal_strings(texts: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
-    """For each text, the starts of its 50-byte strings that a text of an earlier document has too.
-
-    The suffixes of all texts are ordered by their first 50 bytes: by 8 bytes, then by pairs of
-    ranks for 16, 32 and 50.  Equal strings are then neighbours.
-    """
-    data = b"".join(texts) + bytes(64)
-    lengths = np.array([len(t) for t in texts], "i8")
-    ranks = np.unique(np.ndarray((len(data) - 7,), ">u8", data, strides=(1,)).astype("u8"), return_inverse=True)[1]
-    for shift in (8, 16, REPEATED - 32):
-        pairs = ranks[:-shift] * np.int64(len(ranks) + 1) + ranks[shift:]
-        ranks = np.unique(pairs, return_inverse=True)[1]
-    strings = lengths - REPEATED + 1
-    text = np.repeat(np.arange(len(texts)), strings)
-    within = np.arange(len(text)) - np.repeat(np.cumsum(strings) - strings, strings)
-    rank = ranks[np.repeat(np.cumsum(lengths) - lengths, strings) + within]
-    order = np.lexsort((docs[text], rank))
-    r, d = rank[order], docs[text][order]
-    new = np.concatenate(([True], r[1:] != r[:-1]))
-    later = np.zeros(len(text), bool)
-    later[order] = d > d[new][np.cumsum(new) - 1]
-    return [w[m] for w, m in zip(np.split(within, np.cumsum(strings)[:-1]), np.split(later, np.cumsum(strings)[:-1]))]
-
-
 def compare_texts(buckets: int):
     """Spans of blocks, given with their text, that an earlier document has in part."""
 
@@ -212,10 +189,8 @@ def compare_texts(buckets: int):
         for n in lengths.tolist():
             texts.append(joined[at : at + n])
             at += n
-        found = equal_strings(texts, docs)
-        counts = [len(f) for f in found]
-        begin = np.repeat(starts, counts) + np.concatenate(found)
-        doc = np.repeat(docs, counts)
+        text, within = RunIndex(texts, docs, REPEATED).repeated()
+        begin, doc = starts[text] + within, docs[text]
         head = np.ones(len(begin), bool)
         head[1:] = (begin[1:] != begin[:-1] + 1) | (doc[1:] != doc[:-1])
         first = np.flatnonzero(head)

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from moodgauge.llm import bpe, licenses, packing, quality, suffix_dedup, toxicity
+from moodgauge.llm import bpe, licenses, packing, quality, toxicity
+from moodgauge.llm.run_index import RunIndex
 from moodgauge.llm.tokens import encoder
 from moodgauge.llm.wavelet import WaveletMatrix
 
@@ -133,10 +134,10 @@ def test_toxicity_learns_word_families_and_ignores_copies():
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.lists(st.sampled_from(["x" * 30, "y" * 20, "abcdefghij" * 5, "klm", "é"]), max_size=8).map("".join), min_size=1, max_size=6))
 def test_equal_strings_match_brute_force(texts):
-    data = [t.encode() for t in texts if len(t.encode()) >= 50]
+    data = [t.encode() for t in texts]
     if data:
         docs = np.arange(len(data)) // 2
-        found = suffix_dedup.equal_strings(data, docs)
+        places = list(zip(*(x.tolist() for x in RunIndex(data, docs, 50).repeated())))
         for i, text in enumerate(data):
             expected = [k for k in range(len(text) - 49) if any(docs[j] < docs[i] and text[k : k + 50] in data[j] for j in range(len(data)))]
-            assert found[i].tolist() == expected
+            assert [k for j, k in places if j == i] == expected
