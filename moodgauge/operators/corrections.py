@@ -59,10 +59,14 @@ def apply_corrections(responses: DataFrame, changes: DataFrame, instrument: Inst
 
     Adds ``corrections_applied``: how many columns of the row a correction set.
     """
-    fields = correctable_columns(responses, instrument)
-    types = dict(responses.dtypes)
-    kept = erase(distinct_responses(responses), withdrawals(changes))
-    joined = kept.join(latest_corrections(changes, fields), RESPONSE_KEY, "left")
+    return correct_rows(distinct_responses(responses), changes, instrument)
+
+
+def correct_rows(rows: DataFrame, changes: DataFrame, instrument: Instrument) -> DataFrame:
+    """:func:`apply_corrections` for a table that already has one row per response id."""
+    fields = correctable_columns(rows, instrument)
+    types = dict(rows.dtypes)
+    joined = erase(rows, withdrawals(changes)).join(latest_corrections(changes, fields), RESPONSE_KEY, "left")
     # SQL text per column: the ~54 corrected columns are built in one call each.
     corrected = {
         c: f"CASE WHEN map_contains_key(corrections, '{c}') THEN CAST(corrections['{c}'] AS {types[c]}) "
@@ -70,6 +74,6 @@ def apply_corrections(responses: DataFrame, changes: DataFrame, instrument: Inst
         for c in fields
     }
     return joined.selectExpr(
-        *[corrected.get(c, f"`{c}`") for c in responses.columns],
+        *[corrected.get(c, f"`{c}`") for c in rows.columns],
         "coalesce(size(corrections), 0) AS corrections_applied",
     )

@@ -88,3 +88,17 @@ def cross_source_duplicates(responses: DataFrame, parsed_exports: DataFrame, ins
         F.col("e.file_name").alias("file_name"),
         F.col("e.line_no").alias("line_no"),
     )
+
+
+def merge_sources(responses: DataFrame, parsed_exports: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per response id found in either source: ``response_id``, ``origin`` and ``columns``.
+
+    ``origin`` is ``form``, ``export`` or ``both``.  All columns of a row come from the same source: the
+    form if it has the response, else the export files.
+    """
+    types = dict(responses.dtypes)
+    form = one_per_response(responses.select(RESPONSE_KEY, *columns)).select(RESPONSE_KEY, F.struct(*columns).alias("form"))
+    export = parsed_exports.select(RESPONSE_KEY, F.struct(*[F.col(c).cast(types[c]).alias(c) for c in columns]).alias("export"))
+    origin = F.when(F.col("form").isNull(), "export").when(F.col("export").isNull(), "form").otherwise("both")
+    merged = form.join(export, RESPONSE_KEY, "full").select(RESPONSE_KEY, origin.alias("origin"), F.coalesce("form", "export").alias("row"))
+    return merged.select(RESPONSE_KEY, "origin", "row.*")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from moodgauge.functions.labels import dimension_value, keep_known_groups
 from moodgauge.functions.scoring import scale_score
-from moodgauge.operators.respondents import RESPONSE_KEY, one_per_response, stack_dimensions
+from moodgauge.operators import explained
+from moodgauge.operators.respondents import RESPONSE_KEY, decode_codes, one_per_response, stack_dimensions
 from moodgauge.plans.reports import severe_counts
 from moodgauge.plans.survey import Survey
 from moodgauge.spec import DIMENSIONS
@@ -68,3 +69,11 @@ def item_bias_by_group(spark: SparkSession, folder: str) -> DataFrame:
     value = dimension_value(s.instrument).alias("value")
     return bias.select("scale", "dimension", value, "n_matched", F.inline(items)).select(
         "item_no", "scale", "dimension", "value", "n_matched", "bias")
+
+
+def factor_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each score the personal factors explain, each alone and beyond the other five."""
+    s = Survey(spark, folder)
+    resp = decode_codes(s.respondents(keep=(*DIMENSIONS, "age"), preset=None), s.instrument).dropna(subset=[*DIMENSIONS, "age"])
+    scores = F.array(*[F.struct(F.lit(scale).alias("scale"), F.col(scale).alias("score")) for scale in s.instrument.scales])
+    return explained.factor_contributions(resp.select(*DIMENSIONS, "age", F.inline(scores)).where("score IS NOT NULL"), DIMENSIONS, "age")

@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.operators import consent, corrections
+from moodgauge.operators.linkage import merge_sources
 from moodgauge.operators.respondents import RAW_DEMOGRAPHICS, RESPONSE_KEY, decode_codes, scored, with_levels
 from moodgauge.plans import reports as R
 from moodgauge.plans.survey import Survey
 from moodgauge.session import scratch_folder
 from moodgauge.sources import tables
+from moodgauge.sources.export_files import ingest_export_lines
 from moodgauge.sources.instrument import load_instrument
 from moodgauge.sources.survey_files import parse_survey_lines, read_survey_lines
 from moodgauge.spec import DIMENSIONS, Instrument
@@ -169,6 +171,12 @@ FURTHER_REPORTS = (
 )
 
 
+def copy_instrument(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the instrument tables of ``folder`` to ``out``, so that reports can run on responses stored there."""
+    for name in (tables.INSTRUMENT_ITEMS, tables.SEVERITY_BANDS, tables.CODEBOOK_ENTRIES):
+        tables.read_table(spark, folder, name).write.parquet(f"{out}/{name}")
+
+
 def corrected_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every severity report recomputed on curated responses: withdrawals left out, corrections applied.
 
@@ -177,10 +185,31 @@ def corrected_reports(spark: SparkSession, folder: str) -> DataFrame:
     """
     instrument, out = load_instrument(spark, folder), scratch_folder(spark, "corrected-reports")
     curated = f"{out}/tables"
-    for name in (tables.INSTRUMENT_ITEMS, tables.SEVERITY_BANDS, tables.CODEBOOK_ENTRIES):
-        tables.read_table(spark, folder, name).write.parquet(f"{curated}/{name}")
+    copy_instrument(spark, folder, curated)
     changes = tables.response_changes(spark, folder)
     corrections.apply_corrections(tables.responses(spark, folder), changes, instrument).write.parquet(f"{curated}/responses")
     write_reports(tables.responses(spark, curated), instrument, out)
     write_tables({report.__name__: report(spark, curated) for report in FURTHER_REPORTS}, out)
     return stacked_reports(spark, out)
+
+
+def write_all_sources(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the curated submissions of the form and of the export files as ``out/responses``.
+
+    The instrument tables are written beside them, so every report on severity runs on ``out``, with offline
+    respondents included.  ``out`` must not hold these tables yet.
+    """
+    instrument = load_instrument(spark, folder)
+    columns = ["collector_id", "submitted_at", "country", *instrument.item_columns,
+               "education", "gender", "age", "religion", "orientation", "married", "major"]
+    exports = ingest_export_lines(tables.export_lines(spark, folder)).parsed
+    merged = merge_sources(tables.responses(spark, folder), exports, columns)
+    curated = corrections.correct_rows(merged, tables.response_changes(spark, folder), instrument).drop("corrections_applied")
+    copy_instrument(spark, folder, out)
+    curated.write.parquet(f"{out}/responses")
+    return spark.read.schema(curated.schema).parquet(f"{out}/responses")
+
+
+def all_source_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """All submissions, from the form and the offline export files, written as one curated table."""
+    return write_all_sources(spark, folder, scratch_folder(spark, "all-sources"))

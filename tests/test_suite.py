@@ -3,8 +3,11 @@
 import os
 import uuid
 
+import pytest
 from compare import rows_equal
+
 from moodgauge.plans import intake, reports, suite
+from moodgauge.sources import tables
 
 
 def test_suite_tables_equal_standalone_reports(spark, sf001):
@@ -29,3 +32,29 @@ def test_suite_erases_withdrawn_responses(spark, sf001):
     everyone = {r.response_id for r in spark.read.parquet(f"{sf001}/responses.parquet").select("response_id").collect()}
     assert kept == everyone - withdrawn
     assert withdrawn & everyone
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_all_sources_hold_every_submission_once(spark, data_root, folder):
+    folder = f"{data_root}/{folder}"
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"sources-{uuid.uuid4().hex[:8]}")
+    table = suite.write_all_sources(spark, folder, out)
+    columns = [c for c in table.columns if c != "origin"]
+    form = {r.response_id: r.asDict() for r in tables.responses(spark, folder).select(columns).collect()}
+    export = {r.response_id: r.asDict() for r in intake.ingest_export_files(spark, folder).select(columns).collect()}
+    expected = export | form
+    changes = {r.change_id: r for r in tables.response_changes(spark, folder).collect()}
+    for change in sorted(changes.values(), key=lambda r: (r.changed_at, r.change_id)):
+        field = (change.field or "").strip().lower()
+        if change.kind == "correction" and change.response_id in expected and field in columns[4:-1]:
+            expected[change.response_id][field] = change.new_value
+    for change in changes.values():
+        if change.kind == "withdrawal":
+            expected.pop(change.response_id, None)
+    rows = [r.asDict() for r in table.collect()]
+    assert len(rows) == len(expected)
+    for row in rows:
+        i = row["response_id"]
+        assert row.pop("origin") == ("both" if i in form and i in export else "form" if i in form else "export")
+        assert row == expected[i]
+    assert not reports.severity_distribution(spark, out).isEmpty()
