@@ -53,5 +53,7 @@ def text_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text stays, with all their columns."""
-    dropped = text_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    dropped = text_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text")).distinct()
+    # An id alone may stand for several texts, as a missing one does.
+    own = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (own == dropped["dropped_text"]), "left_anti")

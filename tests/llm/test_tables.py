@@ -56,6 +56,12 @@ def test_text_copies(docs):
         assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_only_rows_with_a_copied_text_are_dropped(spark):
+    rows = [(None, "a"), (None, "b"), (None, "c"), (7, "a"), (9, "a"), (7, "d"), (8, None), (None, "")]
+    left = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {(None, "b"), (None, "c"), (9, "a"), (7, "d"), (8, None)} and len(left) == 5
+
+
 def test_near_duplicate_groups(docs):
     found = by_id(near_dedup.near_duplicate_groups(docs))
     sets = {}
