@@ -25,12 +25,13 @@ COUNTERS = 1024
 def text_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Of equal texts the row with the largest ``doc_id`` stays; ``keep_id`` names it.  NULL and empty texts are equal.
-    Rows that repeat a ``doc_id`` with the same text count towards ``group_size`` and are kept or dropped
-    together.  Rows without a ``doc_id`` are kept only if no equal text has one.
+    Of equal texts one row with the largest ``doc_id`` stays; ``keep_id`` names it.  NULL and empty texts are equal.
+    A row without a ``doc_id`` is kept only if no equal text has one.
     """
     digest = F.unhex(F.sha2(F.col("text"), 256))
-    digests = stored(doc_texts(docs).select("doc_id", digest.alias("digest")), "text-digests")
+    # Rows that repeat both id and text differ by their number alone.
+    row = F.struct("doc_id", F.monotonically_increasing_id().alias("number"))
+    digests = stored(doc_texts(docs).select(row.alias("row"), digest.alias("digest")), "text-digests")
     digests = digests.withColumn("hash", F.xxhash64("digest"))
     counters = digests.groupBy(F.pmod("hash", F.lit(CLASSES)).alias("class")).agg(
         F.expr(f"approx_top_k(hash, {FREQUENT}, {COUNTERS})").alias("top"))
@@ -38,22 +39,26 @@ def text_copies(docs: DataFrame) -> DataFrame:
     largest = (
         digests.join(F.broadcast(frequent), "hash", "left_semi")
         .groupBy("digest")
-        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .agg(F.max("row").alias("keep"), F.count(F.lit(1)).alias("group_size"))
     )
     largest = stored(largest, "frequent-texts")
     copies = Window.partitionBy("digest")
-    resolved = digests.join(F.broadcast(largest), "digest").select("doc_id", "digest", "keep_id", "group_size").unionByName(
+    resolved = digests.join(F.broadcast(largest), "digest").select("row", "digest", "keep", "group_size").unionByName(
         digests.join(F.broadcast(largest), "digest", "left_anti").select(
-            "doc_id", "digest", F.max("doc_id").over(copies).alias("keep_id"),
+            "row", "digest", F.max("row").over(copies).alias("keep"),
             F.count(F.lit(1)).over(copies).alias("group_size"))
     )
-    return resolved.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                           F.lower(F.hex("digest")).alias("text_sha256"))
+    return resolved.select("row.doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+                           (F.col("row.number") == F.col("keep.number")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns."""
-    dropped = text_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text")).distinct()
+    """One row of ``docs`` for each text, with all its columns."""
+    copies = text_copies(docs).groupBy(F.col("doc_id").alias("copied_id"), F.col("text_sha256").alias("copied_text")).agg(
+        F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows")).where("rows > 1 OR NOT stays")
+    copies = stored(copies, "copied-texts")
     # An id alone may stand for several texts, as a missing one does.
-    own = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (own == dropped["dropped_text"]), "left_anti")
+    text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    same = docs["doc_id"].eqNullSafe(copies["copied_id"]) & (text == copies["copied_text"])
+    repeated = docs.join(copies.where("stays"), same, "left_semi").groupBy("doc_id", text).agg(F.first(F.struct(*docs.columns)).alias("row"))
+    return docs.join(copies, same, "left_anti").unionByName(repeated.select("row.*"))

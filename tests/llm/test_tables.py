@@ -62,6 +62,15 @@ def test_only_rows_with_a_copied_text_are_dropped(spark):
     assert {tuple(r) for r in left} == {(None, "b"), (None, "c"), (9, "a"), (7, "d"), (8, None)} and len(left) == 5
 
 
+def test_one_row_stays_of_a_table_loaded_twice(spark, docs):
+    twice = docs.unionByName(docs).unionByName(spark.createDataFrame([(None, "no id", "xx", "s", 5, "clash", 5)] * 3, SCHEMA))
+    marked = [r for r in exact_dedup.text_copies(twice).collect() if r.kept]
+    left = exact_dedup.drop_copies(twice).collect()
+    texts = sorted({*TEXT.values(), "no id"})
+    assert sorted(r.text or "" for r in left) == texts and len(marked) == len(texts)
+    assert {r.doc_id for r in left} == {r.doc_id for r in marked} == {max(i for i, t in TEXT.items() if t == text) for text in TEXT.values()} | {None}
+
+
 def test_near_duplicate_groups(docs):
     found = by_id(near_dedup.near_duplicate_groups(docs))
     sets = {}
