@@ -266,7 +266,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     spans = texts.mapInArrow(find_blocks(buckets), "bucket int, blocks binary, spans binary").groupBy("bucket").applyInArrow(
         settle_blocks(buckets), "part int, spans binary")
     spans = stored(spans, "repeated-spans")
-    parts = texts.withColumn("part", F.expr(f"CAST(doc_id % {buckets} AS INT)"))
+    parts = texts.withColumn("part", F.expr(f"CAST(pmod(doc_id, {buckets}) AS INT)"))
     work = parts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(remove_spans(buckets, with_text), WORK)
     work = stored(work, "cut-texts")
     compared = work.where("bucket IS NOT NULL").select("bucket", "spans", "text").groupBy("bucket").applyInArrow(

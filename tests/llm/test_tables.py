@@ -92,21 +92,32 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.component for r in pairs} == {i: 10 for i in range(10, 61)} | {100: 100, 101: 100, 103: 100}
 
 
-def test_repeated_passages(docs):
-    found = by_id(suffix_dedup.remove_repeats(docs))
-    first = {}
-    for i in sorted(TEXT):
-        data = TEXT[i].encode()
+def without_earlier(rows):
+    """Each row's text without the 50-byte strings that a row with a smaller id has, and which bytes are gone."""
+    first, found = {}, []
+    for i, text in sorted(rows, key=lambda r: float("inf") if r[0] is None else r[0]):
+        data, order = (text or "").encode(), float("inf") if i is None else i
         gone = np.zeros(len(data) + 1, int)
         for k in range(len(data) - 49):
-            if first.setdefault(data[k : k + 50], i) < i:
+            if first.setdefault(data[k : k + 50], order) < order:
                 gone[k : k + 50] = 1
-        kept = bytes(b for b, g in zip(data, gone) if not g)
+        found.append((i, data, gone, bytes(b for b, g in zip(data, gone) if not g)))
+    return found
+
+
+def test_repeated_passages(docs):
+    found = by_id(suffix_dedup.remove_repeats(docs))
+    for i, data, gone, kept in without_earlier(TEXT.items()):
         r = found[i]
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(data), gone.sum(), (np.diff(gone, prepend=0) == 1).sum())
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest() and r.kept == kept.decode("utf-8", "ignore")
 
 
+def test_repeated_passages_of_negative_ids(docs):
+    found = by_id(suffix_dedup.remove_repeats(docs.withColumn("doc_id", docs["doc_id"] - 1000)))
+    assert {i + 1000: r.kept_sha256 for i, r in found.items()} == {i: hashlib.sha256(kept).hexdigest() for i, _, _, kept in without_earlier(TEXT.items())}
+
+
 def test_token_files_and_packing_hold_all_ids(spark, docs, tmp_path):
     path = queries.vocabulary("byte_bpe_50k.json")
     wavelet.write_shards(docs, path, 0, str(tmp_path / "shards"))
