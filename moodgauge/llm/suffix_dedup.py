@@ -37,8 +37,9 @@ _STEP = np.uint64(0xDA942042E4DD58B5)
 _STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 # What moves between tasks: columns of integers, each with as many of its low bytes as it needs.
-BLOCK = (("key", 4), ("print", 6), ("doc", 8), ("start", 4), ("strings", 4))
-SPAN = (("doc", 8), ("start", 4), ("length", 4), ("asks", 4))
+# ``doc`` says which document is earlier; ``twin`` tells texts apart that share it, and is 0 for all others.
+BLOCK = (("key", 4), ("print", 6), ("doc", 8), ("twin", 8), ("start", 4), ("strings", 4))
+SPAN = (("doc", 8), ("twin", 8), ("start", 4), ("length", 4), ("asks", 4))
 
 
 def packed(kind, columns) -> bytes:
@@ -134,14 +135,14 @@ def find_blocks(buckets: int):
             found = [blocks(t.as_py().encode()) for t in batch["text"]]
             if not found:
                 continue
-            docs = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
+            docs, twins = (np.repeat(batch[c].to_numpy(zero_copy_only=False), [len(f[0]) for f in found]) for c in ("doc_id", "twin"))
             keys, prints, starts, strings = (np.concatenate(c) for c in zip(*found))
             order, _, later = first_and_later(keys, prints, docs)
             known, sent = order[later], order[~later]
             bucket = (keys[sent] >> np.uint64(32)) % np.uint64(buckets)
             rows = [(b, blob, None) for b, blob in _split(BLOCK, bucket, [
-                c[sent].view("i8") for c in (keys, prints, docs, starts, strings)])]
-            spans = [docs[known], starts[known], strings[known] + REPEATED - 1, np.zeros(len(known), "i8")]
+                c[sent].view("i8") for c in (keys, prints, docs, twins, starts, strings)])]
+            spans = [docs[known], twins[known], starts[known], strings[known] + REPEATED - 1, np.zeros(len(known), "i8")]
             bucket = (keys[known] >> np.uint64(32)) % np.uint64(buckets)
             rows += [(b, None, blob) for b, blob in _split(SPAN, bucket, spans)]
             yield _batch(rows, ["bucket", "blocks", "spans"], [pa.int32(), pa.binary(), pa.binary()])
@@ -157,7 +158,7 @@ def settle_blocks(buckets: int):
 
     def run(table: pa.Table) -> pa.Table:
         known = unpacked(SPAN, [b for b in table["spans"].to_pylist() if b is not None])
-        keys, prints, docs, starts, strings = unpacked(BLOCK, [b for b in table["blocks"].to_pylist() if b is not None])
+        keys, prints, docs, twins, starts, strings = unpacked(BLOCK, [b for b in table["blocks"].to_pylist() if b is not None])
         order, new, later = first_and_later(keys, prints, docs)
         k, d = keys[order], docs[order]
         heads = np.concatenate(([True], k[1:] != k[:-1])) if len(k) else np.empty(0, bool)
@@ -170,9 +171,9 @@ def settle_blocks(buckets: int):
         asks = left & ((kinds > 1) & (low < high))[which] if len(k) else left
         chosen = order[later | asks]
         number = table["bucket"][0].as_py() + 1
-        spans = [docs[chosen], starts[chosen], strings[chosen] + REPEATED - 1, np.where(asks[later | asks], number, 0)]
+        spans = [docs[chosen], twins[chosen], starts[chosen], strings[chosen] + REPEATED - 1, np.where(asks[later | asks], number, 0)]
         spans = [np.concatenate(c) for c in zip(known, spans)]
-        rows = list(_split(SPAN, spans[0] % buckets, spans))
+        rows = list(_split(SPAN, (spans[0] ^ spans[1]) % buckets, spans))
         return pa.Table.from_batches([_batch(rows, ["part", "spans"], [pa.int32(), pa.binary()])])
 
     return run
@@ -182,7 +183,7 @@ def compare_texts(buckets: int):
     """Spans of blocks, given with their text, that an earlier document has in part."""
 
     def run(table: pa.Table) -> pa.Table:
-        docs, starts, lengths, _ = unpacked(SPAN, table["spans"].to_pylist())
+        docs, twins, starts, lengths, _ = unpacked(SPAN, table["spans"].to_pylist())
         # A batch's spans and texts are in the same order.
         texts, at = [], 0
         joined = b"".join(zstandard.decompress(t) for t in table["text"].to_pylist())
@@ -190,22 +191,22 @@ def compare_texts(buckets: int):
             texts.append(joined[at : at + n])
             at += n
         text, within = RunIndex(texts, docs, REPEATED).repeated()
-        begin, doc = starts[text] + within, docs[text]
+        begin, doc, twin = starts[text] + within, docs[text], twins[text]
         head = np.ones(len(begin), bool)
-        head[1:] = (begin[1:] != begin[:-1] + 1) | (doc[1:] != doc[:-1])
+        head[1:] = (begin[1:] != begin[:-1] + 1) | (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])
         first = np.flatnonzero(head)
         runs = np.diff(first, append=len(begin))
-        spans = [doc[first], begin[first], runs + REPEATED - 1, np.zeros(len(first), "i8")]
-        rows = list(_split(SPAN, spans[0] % buckets, spans))
+        spans = [doc[first], twin[first], begin[first], runs + REPEATED - 1, np.zeros(len(first), "i8")]
+        rows = list(_split(SPAN, (spans[0] ^ spans[1]) % buckets, spans))
         return pa.Table.from_batches([_batch(rows, ["part", "spans"], [pa.int32(), pa.binary()])])
 
     return run
 
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
-WORK = f"{RESULT}, part int, bucket int, spans binary, text binary"
+WORK = f"{RESULT}, twin long, text_hash long, part int, bucket int, spans binary, text binary"
 _NAMES = [c.split()[0] for c in WORK.split(", ")]
-_KINDS = [pa.int64()] * 4 + [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+_KINDS = [pa.int64()] * 4 + [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
 
 
 def cut(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[bytes, int]:
@@ -229,60 +230,79 @@ def remove_spans(buckets: int, with_text: bool):
         rows, asked = [], {}
         own = documents["spans"].to_pylist() if "spans" in documents.column_names else []
         columns = unpacked(SPAN, [b for b in [*own, *found["spans"].to_pylist()] if b])
-        order = np.argsort(columns[0], kind="stable")
-        doc, start, length, asks = (c[order] for c in columns)
-        for doc_id, text in zip(documents["doc_id"].to_pylist(), documents["text"]):
+        order = np.lexsort(columns[1::-1])
+        doc, twin, start, length, asks = (c[order] for c in columns)
+        for doc_id, own_twin, text_hash, text in zip(*(documents[c].to_pylist() for c in ("doc_id", "twin", "text_hash")), documents["text"]):
             data = text.as_py()
             data = data.encode() if isinstance(data, str) else zstandard.decompress(data)
             a, b = np.searchsorted(doc, doc_id), np.searchsorted(doc, doc_id, "right")
-            open_ = asks[a:b] > 0
+            a, b = a + np.searchsorted(twin[a:b], own_twin), a + np.searchsorted(twin[a:b], own_twin, "right")
+            spans = [c[a:b] for c in (start, length, asks)]
+            if own_twin:  # rows with the same text have each found all of its spans
+                spans = np.unique(spans, axis=1)
+            begin, size, to = spans
+            open_ = to > 0
             if open_.any():
-                settled = packed(SPAN, [c[a:b][~open_] for c in (doc, start, length, asks)])
-                rows.append((doc_id, *[None] * 5, doc_id % buckets, None, settled, zstandard.compress(data, 1)))
-                for s, n, to in zip(*(c[a:b][open_].tolist() for c in (start, length, asks))):
-                    asked.setdefault(to - 1, []).append((doc_id, s, n, data[s : s + n]))
+                settled = [begin[~open_], size[~open_], to[~open_]]
+                settled = packed(SPAN, [np.full(len(settled[0]), x) for x in (doc_id, own_twin)] + settled)
+                rows.append((doc_id, *[None] * 5, own_twin, text_hash, (doc_id ^ own_twin) % buckets, None, settled, zstandard.compress(data, 1)))
+                for s, n, to_ in zip(*(c[open_].tolist() for c in (begin, size, to))):
+                    asked.setdefault(to_ - 1, []).append((doc_id, own_twin, s, n, data[s : s + n]))
                 continue
-            kept, runs = cut(data, start[a:b], length[a:b])
+            kept, runs = cut(data, begin, size)
             rows.append((None if doc_id == NO_ID else doc_id, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(),
-                         kept.decode("utf-8", "ignore") if with_text else None, *[None] * 4))
+                         kept.decode("utf-8", "ignore") if with_text else None, own_twin, text_hash, *[None] * 4))
         for bucket, spans in asked.items():
-            d, s, n, texts = zip(*spans)
-            blob = packed(SPAN, [np.array(c, "i8") for c in (d, s, n, np.zeros(len(d), "i8"))])
-            rows.append((*[None] * 7, bucket, blob, zstandard.compress(b"".join(texts), 1)))
+            d, w, s, n, texts = zip(*spans)
+            blob = packed(SPAN, [np.array(c, "i8") for c in (d, w, s, n, np.zeros(len(d), "i8"))])
+            rows.append((*[None] * 9, bucket, blob, zstandard.compress(b"".join(texts), 1)))
         return pa.Table.from_batches([_batch(rows, _NAMES, _KINDS)])
 
     return run
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept``.
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """Texts with a ``doc_id`` to order them by, ``text_hash``, and ``twin``: the hash again where rows share the id, or else 0."""
+    texts = doc_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    shared = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("shared_id")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    shared = stored(shared.select("shared_id"), "shared-ids")
+    twin = F.when(F.col("doc_id").isNull() | F.col("shared_id").isNotNull(), F.col("text_hash")).otherwise(F.lit(0))
+    return texts.join(shared, texts["doc_id"] == shared["shared_id"], "left").select(
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "text_hash", twin.alias("twin"))
 
-    Counts and digest are of the text's UTF-8 bytes; ``kept`` is the text that remains, without characters that were cut
-    through (NULL without ``with_text``).  Strings are judged on the texts as given.  A NULL text is empty; texts under 50 bytes stay
-    whole.  Rows that repeat a ``doc_id`` are expected to repeat its text and don't remove each other.
-    """
-    texts = doc_texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
-    buckets = 4 * texts.rdd.getNumPartitions() + 1
+
+def _cut_texts(docs: DataFrame, with_text: bool) -> DataFrame:
+    """The rows of :func:`remove_repeats` with the ``text_hash`` of the text as given."""
+    texts = _told_apart(docs)
+    buckets = 4 * doc_texts(docs).rdd.getNumPartitions() + 1
     spans = texts.mapInArrow(find_blocks(buckets), "bucket int, blocks binary, spans binary").groupBy("bucket").applyInArrow(
         settle_blocks(buckets), "part int, spans binary")
     spans = stored(spans, "repeated-spans")
-    parts = texts.withColumn("part", F.expr(f"CAST(pmod(doc_id, {buckets}) AS INT)"))
+    parts = texts.withColumn("part", F.expr(f"CAST(pmod(doc_id ^ twin, {buckets}) AS INT)"))
     work = parts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(remove_spans(buckets, with_text), WORK)
     work = stored(work, "cut-texts")
     compared = work.where("bucket IS NOT NULL").select("bucket", "spans", "text").groupBy("bucket").applyInArrow(
         compare_texts(buckets), "part int, spans binary")
-    waiting = work.where("part IS NOT NULL").select("doc_id", "part", "spans", "text")
+    waiting = work.where("part IS NOT NULL").select("doc_id", "twin", "text_hash", "part", "spans", "text")
     rest = waiting.groupBy("part").cogroup(compared.groupBy("part")).applyInArrow(remove_spans(buckets, with_text), WORK)
-    columns = [c.split()[0] for c in RESULT.split(", ")]
+    columns = [*(c.split()[0] for c in RESULT.split(", ")), "text_hash"]
     return work.where("n_bytes IS NOT NULL").select(*columns).unionByName(rest.select(*columns))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` to match; every row stays.
+def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept``.
 
-    Rows without a ``doc_id`` keep their text.
+    Counts and digest are of the text's UTF-8 bytes; ``kept`` is the text that remains, without characters that were cut
+    through (NULL without ``with_text``).  Strings are judged on the texts as given.  A NULL text is empty; texts under 50 bytes stay
+    whole.  Rows that share a ``doc_id``, or have none, are equally early and don't remove each other's passages.
     """
-    cut_texts = remove_repeats(docs).where("doc_id IS NOT NULL").select(F.col("doc_id").alias("cut_id"), "kept").dropDuplicates(["cut_id"])
+    return _cut_texts(docs, with_text).drop("text_hash")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` to match; every row stays."""
+    cut_texts = _cut_texts(docs, True).select(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "kept").dropDuplicates(["cut_id", "cut_hash"])
+    same = docs["doc_id"].eqNullSafe(cut_texts["cut_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == cut_texts["cut_hash"])
     text = F.coalesce(cut_texts["kept"], docs["text"])
     own = {"text": text, "n_chars": F.length(text).cast("long")}
-    return docs.join(cut_texts, docs["doc_id"] == cut_texts["cut_id"], "left").select(*[own.get(c, docs[c]).alias(c) for c in docs.columns])
+    return docs.join(cut_texts, same, "left").select(*[own.get(c, docs[c]).alias(c) for c in docs.columns])

@@ -118,6 +118,18 @@ def test_repeated_passages_of_negative_ids(docs):
     assert {i + 1000: r.kept_sha256 for i, r in found.items()} == {i: hashlib.sha256(kept).hexdigest() for i, _, _, kept in without_earlier(TEXT.items())}
 
 
+def test_repeated_passages_of_texts_that_share_an_id(spark):
+    pick = random.Random(5)
+    text = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    whole, part = text(400), text(70)
+    rows = [(1, whole + text(50)), (2, text(90) + part + text(80)), (None, text(30) + whole), (None, text(900)), (None, text(200) + part + text(300))]
+    rows += [(7, text(500) + whole), (7, text(60) + part + text(10)), (7, text(1000)), (8, text(40) + part)] + [(None, part + text(60))] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = sorted((i or 0, kept.decode()) for i, _, _, kept in without_earlier(rows))
+    for operator, column in ((suffix_dedup.remove_repeats, "kept"), (suffix_dedup.without_repeats, "text")):
+        assert sorted((r.doc_id or 0, r[column]) for r in operator(docs).collect()) == expected
+
+
 def test_token_files_and_packing_hold_all_ids(spark, docs, tmp_path):
     path = queries.vocabulary("byte_bpe_50k.json")
     wavelet.write_shards(docs, path, 0, str(tmp_path / "shards"))
