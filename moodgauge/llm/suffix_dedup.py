@@ -10,6 +10,10 @@ always meet under the same hash, wherever they are.
 2.  Where one hash has different blocks, parts of them may still be equal.  Only their text is fetched,
     and a run-compressed index of it (:mod:`moodgauge.llm.run_index`) finds the repeated strings.
 
+A common phrase in ever different surroundings would send a block of each document to the same hash.  Such hashes
+are found in a sample first, and each 50-byte string under them is a block of its own, with a hash of its own.
+As equal strings have the same smallest hash, they still meet.
+
 Texts move between machines once, and a second time only for documents with such parts.
 """
 
@@ -29,6 +33,9 @@ from moodgauge.llm.tables import doc_texts, stored
 
 REPEATED = 50
 GRAM = 24
+#: One in so many documents is searched for crowded hashes: those with at least so many different blocks in the sample.
+#: Any choice gives the same result; this one leaves about 16,000 blocks (1 MB of text) under one hash, however large the corpus.
+SAMPLED, CROWDED = 100, 160
 #: A document without an id counts as later than all others.
 NO_ID = (1 << 63) - 1
 
@@ -75,8 +82,15 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def blocks(data: bytes) -> tuple[np.ndarray, ...]:
-    """``key``, ``fingerprint``, ``start`` and number of 50-byte strings of each block of a text."""
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def blocks(data: bytes, crowded: np.ndarray = np.empty(0, "u8")) -> tuple[np.ndarray, ...]:
+    """``key``, ``fingerprint``, ``start`` and number of 50-byte strings of each block of a text.
+
+    Blocks with one of the ``crowded`` keys (ascending) are divided into their strings.
+    """
     n = len(data)
     if n < REPEATED:
         return tuple(np.empty(0, t) for t in ("u8", "u8", "i8", "i8"))
@@ -99,9 +113,17 @@ def blocks(data: bytes) -> tuple[np.ndarray, ...]:
     strings = np.diff(starts, append=len(least))
     up, down = _Powers.get(len(grams) + 1)
     sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(grams * down[:-1], dtype="u8")))
+    keys = _mixed(least[starts] * _M[3])
+    if len(crowded):
+        divided = crowded[np.minimum(np.searchsorted(crowded, keys), len(crowded) - 1)] == keys
+        if divided.any():
+            single = np.flatnonzero(np.repeat(divided, strings))
+            ends = grams[single] * _M[0] + grams[single + REPEATED - GRAM]
+            keys = np.concatenate((keys[~divided], _mixed(_mixed(ends) * _M[1])))
+            starts = np.concatenate((starts[~divided], single))
+            strings = np.concatenate((strings[~divided], np.ones(len(single), "i8")))
     prints = (sums[starts + strings + REPEATED - GRAM] - sums[starts]) * up[starts]
-    keys = least[starts] * _M[3]
-    return keys ^ keys >> np.uint64(32), prints ^ prints >> np.uint64(32), starts, strings
+    return keys, _mixed(prints), starts, strings
 
 
 def first_and_later(keys, prints, docs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,12 +149,27 @@ def _batch(rows, names, kinds) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def find_blocks(buckets: int):
+def _keys_and_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text in batch["text"]:
+            keys, prints, _, _ = blocks(text.as_py().encode())
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(prints.view("i8"))], ["key", "print"])
+
+
+def crowded_keys(texts: DataFrame) -> np.ndarray:
+    """Keys that have many different blocks, ascending."""
+    sample = texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
+    found = sample.mapInArrow(_keys_and_prints, "key long, print long").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("blocks"))
+    keys = found.where(F.col("blocks") >= CROWDED).select("key").toArrow()["key"].to_numpy()
+    return np.sort(keys.astype("i8").view("u8"))
+
+
+def find_blocks(buckets: int, crowded: np.ndarray):
     """Sends on each block's first place in the batch, and the places already known to repeat it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [blocks(t.as_py().encode()) for t in batch["text"]]
+            found = [blocks(t.as_py().encode(), crowded) for t in batch["text"]]
             if not found:
                 continue
             docs, twins = (np.repeat(batch[c].to_numpy(zero_copy_only=False), [len(f[0]) for f in found]) for c in ("doc_id", "twin"))
@@ -275,7 +312,7 @@ def _cut_texts(docs: DataFrame, with_text: bool) -> DataFrame:
     """The rows of :func:`remove_repeats` with the ``text_hash`` of the text as given."""
     texts = _told_apart(docs)
     buckets = 4 * doc_texts(docs).rdd.getNumPartitions() + 1
-    spans = texts.mapInArrow(find_blocks(buckets), "bucket int, blocks binary, spans binary").groupBy("bucket").applyInArrow(
+    spans = texts.mapInArrow(find_blocks(buckets, crowded_keys(doc_texts(docs))), "bucket int, blocks binary, spans binary").groupBy("bucket").applyInArrow(
         settle_blocks(buckets), "part int, spans binary")
     spans = stored(spans, "repeated-spans")
     parts = texts.withColumn("part", F.expr(f"CAST(pmod(doc_id ^ twin, {buckets}) AS INT)"))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,6 +131,25 @@ def test_repeated_passages_of_texts_that_share_an_id(spark):
         assert sorted((r.doc_id or 0, r[column]) for r in operator(docs).collect()) == expected
 
 
+def test_a_common_phrase_in_different_surroundings_is_spread(spark, monkeypatch):
+    pick = random.Random(3)
+    text = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    phrase, longer = text(40), text(64)
+    rows = [(i, text(60) + phrase + text(60) + longer + text(60)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(suffix_dedup, "SAMPLED", 1)
+    crowded = suffix_dedup.crowded_keys(docs)
+
+    def most_blocks(*more):
+        """Different blocks under the most frequent key."""
+        found = {pair for _, t in rows for pair in zip(*(c.tolist() for c in suffix_dedup.blocks(t.encode(), *more)[:2]))}
+        return max(Counter(key for key, _ in found).values())
+
+    assert most_blocks() >= suffix_dedup.CROWDED and most_blocks(crowded) < suffix_dedup.CROWDED
+    found = {r.doc_id: r.kept for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert found == {i: kept.decode() for i, _, _, kept in without_earlier(rows)}
+
+
 def test_token_files_and_packing_hold_all_ids(spark, docs, tmp_path):
     path = queries.vocabulary("byte_bpe_50k.json")
     wavelet.write_shards(docs, path, 0, str(tmp_path / "shards"))
