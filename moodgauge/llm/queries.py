@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import bpe, exact_dedup, licenses, near_dedup, packing, quality, suffix_dedup, toxicity, url_filter, wavelet
+from moodgauge.llm import (
+    bpe, exact_dedup, licenses, near_dedup, packing, phrases, quality, resampling, suffix_dedup, toxicity, url_filter, vector_search, wavelet)
 from moodgauge.llm.tables import documents
 from moodgauge.session import scratch_folder
 from moodgauge.sources.tables import read_table
@@ -93,3 +94,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what remains."""
     return suffix_dedup.remove_repeats(documents(spark, folder), with_text=False).drop("kept")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of all documents, those like the benchmark's texts with preference."""
+    return resampling.resample(documents(spark, folder), read_table(spark, folder, "benchmark"), percent=25, seed=7)
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(documents(spark, folder), least=30, covered=80, most=2000)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all vectors, for every twentieth of them."""
+    return vector_search.most_similar(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)

@@ -18,12 +18,13 @@ def doc_texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
     This cuts the lineage: a task lost later re-reads the files.  The files stay until the
-    owner of the checkpoint folder clears it, as the returned frame is read lazily.
+    owner of the checkpoint folder clears it, as the returned frame is read lazily.  Each value of the
+    columns ``folders`` gets a folder of its own, so that a filter on them reads nothing else.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
