@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,15 +81,19 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
             yield lang, b"\n".join(texts)
 
 
-def count_active(reached: Broadcast | None, finished: Broadcast | None, with_words: bool):
-    """Counts words, and phrases whose parts have all ``reached`` the threshold but hadn't one cycle ago (``finished``)."""
+def unpacked(bitmap: bytes | None) -> np.ndarray | None:
+    return None if bitmap is None else np.frombuffer(zstandard.decompress(bitmap), "u1")
+
+
+def count_active(bitmaps: Broadcast, with_words: bool):
+    """Counts words, and phrases whose parts have all reached the threshold but hadn't one cycle ago."""
 
     def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
         values, n = np.unique(np.concatenate(hashes or [np.empty(0, "u8")]), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(values.view("i8")), pa.array(n.astype("i8"))], ["hash", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = (b and np.frombuffer(b.value, "u1") for b in (reached, finished))
+        now, before = map(unpacked, bitmaps.value)
         held, size = [], 0
         for lang, text in chunks(batches):
             parts = None
@@ -113,7 +118,7 @@ def count_active(reached: Broadcast | None, finished: Broadcast | None, with_wor
 
 
 def bitmap_of(hashes: DataFrame) -> bytes:
-    """The bits of all hashes, put together in Spark; at most ``BITS`` of them reach the driver."""
+    """The bits of all hashes, compressed; they are put together in Spark, and at most ``BITS`` of them reach the driver."""
     bit = F.shiftrightunsigned("hash", 20).bitwiseAND(F.lit(BITS - 1)) + 1
     parts = hashes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
@@ -121,23 +126,25 @@ def bitmap_of(hashes: DataFrame) -> bytes:
     for row in parts.toLocalIterator():
         start = (row["part"] - 1) * len(row["bits"])
         bitmap[start : start + len(row["bits"])] = row["bits"]
-    return bytes(bitmap)
+    return zstandard.compress(bytes(bitmap), 1)
 
 
 def frequent_hashes(texts: DataFrame, least: int) -> DataFrame:
     """``hash`` of every phrase that occurs ``least`` times in ``texts(lang, text)``, and of few others."""
     spark = texts.sparkSession
     dealt = stored(texts.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS))), "phrase-shards", "shard")
-    counts, bitmaps, turn = None, [], 0
-    while turn < SHARDS or len(bitmaps) <= SHARDS or bitmaps[-1].value != bitmaps[-1 - SHARDS].value:
-        scan = count_active(bitmaps[-1] if bitmaps else None, bitmaps[-1 - SHARDS] if len(bitmaps) > SHARDS else None, turn < SHARDS)
-        new = dealt.where(F.col("shard") == turn % SHARDS).select("lang", "text").mapInArrow(scan, "hash long, n long").withColumn("since", F.lit(turn))
+    counts, bitmaps, turn = None, [None] * (SHARDS + 1), 0  # those after the last scans, the latest at the end
+    while turn < SHARDS or bitmaps[-1] != bitmaps[0]:
+        seen = spark.sparkContext.broadcast((bitmaps[-1], bitmaps[0]))
+        shard = dealt.where(F.col("shard") == turn % SHARDS).select("lang", "text")
+        new = shard.mapInArrow(count_active(seen, turn < SHARDS), "hash long, n long").withColumn("since", F.lit(turn))
         if counts is not None:
             new = new.unionByName(counts)
         total = new.groupBy("hash").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         # A rare phrase that was first seen a whole cycle ago has been counted in every shard.
         counts = stored(total.where((F.col("n") >= least) | (F.col("since") > turn - SHARDS + 1)), "phrase-counts")
-        bitmaps.append(spark.sparkContext.broadcast(bitmap_of(counts.where(F.col("n") >= least))))
+        seen.destroy()
+        bitmaps = [*bitmaps[1:], bitmap_of(counts.where(F.col("n") >= least))]
         turn += 1
     return counts.where(F.col("n") >= least).select("hash")
 
@@ -146,7 +153,7 @@ def spell_out(frequent: Broadcast):
     """Counts phrases whose hash is ``frequent``, as texts; the row without a phrase has the number of all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(frequent.value, "u1")
+        bitmap = unpacked(frequent.value)
         for lang, text in chunks(batches):
             words = words_of(text)
             phrases, counts = [], []
