@@ -7,8 +7,9 @@ each coordinate.  Documents that agree in a whole band of coordinates are candid
 Documents with equal sets are one class.  In a bucket of candidates each class is first compared with the
 bucket's smallest alone, which joins large groups of copies without pairing all their members.  Classes that
 this leaves apart are compared with members drawn by hash, another in each of their buckets.  Only what is
-then still outside a bucket's main group is compared with every document that shares one of its rarest
-shingles, so no chain of similar documents is lost.
+then still outside a bucket's main group is compared with the other groups that share one of its rarest shingles:
+first with each group as a whole, and with its members only if all of them together have enough of its
+shingles.  So no chain of similar documents is lost, and two large families that resemble each other don't pair all members.
 """
 
 from __future__ import annotations
@@ -75,22 +76,29 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return keys.view("i8")
 
 
+def set_id(found: np.ndarray) -> int:
+    """A signed 64-bit number that stands for a set of shingles."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view("i8"))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch["text"]:
             found = shingles(text.as_py())
-            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(signature(found)) if len(found) else []))
+            rows.append((len(found), set_id(found), band_keys(signature(found)) if len(found) else []))
         columns = zip(*rows) if rows else [[]] * 3
-        kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *map(pa.array, columns, kinds)], ["doc_id", "n", "same", "keys"])
+        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"].cast(pa.int64()), batch["text_hash"], *map(pa.array, columns, kinds)], ["doc_id", "text_hash", "n", "node", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-            found = [shingles(t.as_py()).view("i8") for t in part["text"]]
-            yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["node", "set"])
+            found = [shingles(t.as_py()) for t in part["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(map(set_id, found), pa.int64()), pa.array([f.view("i8") for f in found], pa.list_(pa.int64()))], ["node", "set"])
 
 
 def _close(n: Column, m: Column) -> Column:
@@ -117,42 +125,56 @@ def with_drawn(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
 
 
 def sharing_rare(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of a node with an ``outside`` one of another group that can be similar, without pairing all.
+    """Pairs of an ``outside`` node with one of another group that can be similar.
 
     Similar sets share most of their shingles, so they share one of the rarest quarter of each; a passage
     that many documents have isn't among these and pairs nobody.  Any order of shingles would be
     exact; by their number in these nodes it is also quick.
+
+    A node's shingles that no member of a group has can't be shared with any of them.  That rules out most groups
+    as a whole, at the cost of one comparison for each node and group.
     """
     held = stored(sets.join(nodes.withColumnRenamed("a", "node"), "node").select("node", "outside", "group", F.size("set").alias("n"), F.explode("set").alias("shingle")), "held-shingles")
     counted = held.join(stored(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by")), "shingle-counts"), "shingle")
     turn = F.row_number().over(Window.partitionBy("node").orderBy("held_by", "shingle"))
     rare = counted.withColumn("turn", turn).where(F.col("turn") <= F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1)
     rare = stored(rare.select("shingle", F.col("node").alias("a"), "n", "group", "outside", (F.col("n") - F.col("turn") + 1).alias("rest")), "rare-shingles")
-    other = rare.where("outside").select("shingle", F.col("a").alias("c"), F.col("n").alias("k"), F.col("group").alias("other"), F.col("rest").alias("left"))
+    outside = rare.where("outside").select("shingle", F.col("a").alias("c"), F.col("n").alias("k"), F.col("group").alias("own"), F.col("rest").alias("left"))
+
+    groups = rare.groupBy("group", "shingle").agg(F.min("n").alias("least"))
+    met = outside.join(groups, "shingle").where(F.col("group") != F.col("own")).groupBy("c", "group").agg(F.min("least").alias("least"), F.first("k").alias("k"))
+    asked = stored(met, "met-groups").join(held.select(F.col("node").alias("c"), "shingle"), "c")
+    shared = asked.join(held.select("group", "shingle"), ["group", "shingle"], "left_semi").groupBy("c", "group", "k", "least").agg(F.count(F.lit(1)).alias("shared"))
+    size = F.greatest("least", F.ceil(F.col("k") * SIMILAR / 100))
+    similar = stored(shared.where((100 + SIMILAR) * F.col("shared") >= SIMILAR * (F.col("k") + size)).select("c", "group"), "similar-groups")
+
     enough = (100 + SIMILAR) * F.least("rest", "left") >= SIMILAR * (F.col("n") + F.col("k"))  # if this is the first they share
-    return rare.join(other, "shingle").where((F.col("group") != F.col("other")) & _close(F.col("n"), F.col("k")) & enough).select(
+    return outside.join(similar, "c").join(rare.drop("outside"), ["group", "shingle"]).where(_close(F.col("n"), F.col("k")) & enough).select(
         F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
 
     ``component_id`` is the smallest ``doc_id`` that similar documents lead to; that document is kept.  NULL
-    and empty texts have no shingles and are linked with nothing.  Rows that repeat a ``doc_id`` are
-    expected to repeat its text.  Rows without a ``doc_id`` stand alone and are kept.
+    and empty texts have no shingles and are linked with nothing.  Where rows share an id, each counts by its own
+    text; if several in a group have the smallest id, the one with the smallest ``text_hash`` is kept, and rows that repeat
+    both are kept or dropped together.  A row without an id is kept if nothing similar has one.
     """
-    sketches = stored(doc_texts(docs).mapInArrow(_sketches, "doc_id long, n long, same binary, keys array<long>"), "sketches")
-    classes = stored(
-        sketches.where("n > 0 AND doc_id IS NOT NULL").groupBy("same").agg(F.min(F.struct("doc_id", "n", "keys")).alias("c")).select("same", "c.*"),
-        "shingle-classes")
-    rows = classes.select(F.col("doc_id").alias("a"), "n", F.posexplode("keys").alias("band", "key"))
+    texts = doc_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    sketches = stored(texts.mapInArrow(_sketches, "doc_id long, text_hash long, n long, node long, keys array<long>"), "sketches")
+    # Rows without an id come last, so they stand for a group only if all of it has none.
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    classes = stored(sketches.where("n > 0").groupBy("node").agg(F.min(F.struct(order.alias("first"), "n", "keys")).alias("c")).select("node", "c.*"), "shingle-classes")
+    rows = classes.select(F.col("node").alias("a"), "n", F.posexplode("keys").alias("band", "key"))
     smallest = stored(
         rows.groupBy("band", "key").agg(F.min(F.struct("a", "n")).alias("s"), F.count(F.lit(1)).alias("members")).where("members > 1").select(
             "band", "key", F.col("s.a").alias("b"), F.col("s.n").alias("m")), "bucket-smallest")
     members = stored(rows.join(smallest, ["band", "key"]), "bucket-members")
 
-    compared = members.select(F.col("a").alias("doc_id")).distinct()
-    sets = stored(doc_texts(docs).join(compared, "doc_id", "left_semi").mapInArrow(_sets, "node long, set array<long>").dropDuplicates(["node"]), "shingle-sets")
+    compared = classes.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi").select("first.*")
+    one = texts["doc_id"].eqNullSafe(compared["doc_id"]) & (texts["text_hash"] == compared["text_hash"])
+    sets = stored(texts.join(compared, one, "left_semi").mapInArrow(_sets, "node long, set array<long>").dropDuplicates(["node"]), "shingle-sets")
     to_smallest = members.where((F.col("a") != F.col("b")) & _close(F.col("n"), F.col("m"))).select("a", "b").distinct()
     links = stored(confirmed(stored(to_smallest, "candidates"), sets), "near-links")
     groups = components(links)
@@ -167,15 +189,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = links.unionByName(confirmed(stored(sharing_rare(apart, sets), "candidates"), sets))
     groups = components(links)
 
-    ids = classes.select("same", F.col("doc_id").alias("class")).join(
-        groups.select(F.col("node").alias("class"), "component"), "class", "left").select("same", F.coalesce("component", "class").alias("component"))
-    component = F.when(F.col("n") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
-    return sketches.select("doc_id", "n", "same").join(stored(ids, "class-components"), "same", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    placed = classes.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
+    ids = stored(placed.select("node", "component").join(firsts, "component").select("node", "first"), "class-firsts")
+    found = sketches.select("doc_id", "text_hash", "n", "node").join(ids, "node", "left")
+    alone = F.col("n") == 0
+    return found.select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | order.eqNullSafe(F.col("first"))).alias("kept"), "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one of each group, with all their columns."""
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == dropped["dropped_hash"])
+    return docs.join(dropped, same, "left_anti")

@@ -17,17 +17,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodgauge.llm.bitmaps import bitmap_of, has_bits, unpacked
 from moodgauge.llm.tables import stored
 
 SHARDS = 4
 LONGEST = 4
-#: Bits of a bitmap (16 MB), whatever the size of the corpus.
-BITS = 1 << 27
 #: Bytes of text whose phrases are counted together, and counted occurrences that a task holds.
 CHUNK_BYTES, HELD = 1 << 22, 1 << 22
 #: Groups that each language's phrases are first ranked in.
@@ -55,16 +53,6 @@ def phrase_hashes(words: list[bytes], lang: str) -> Iterator[tuple[np.ndarray, n
         within = within[:-1] & inside[length:]
 
 
-def bit_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(20) & np.uint64(BITS - 1)).astype("i8")
-
-
-def has_bits(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash's bit is set; bits are numbered from the lowest of each byte."""
-    bits = bit_of(hashes)
-    return (bitmap[bits >> 3] >> (bits & 7).astype("u1") & 1).view(bool)
-
-
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Texts of one language joined until they are large enough to be counted together."""
     for batch in batches:
@@ -81,10 +69,6 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
             yield lang, b"\n".join(texts)
 
 
-def unpacked(bitmap: bytes | None) -> np.ndarray | None:
-    return None if bitmap is None else np.frombuffer(zstandard.decompress(bitmap), "u1")
-
-
 def count_active(bitmaps: Broadcast, with_words: bool):
     """Counts words, and phrases whose parts have all reached the threshold but hadn't one cycle ago."""
 
@@ -117,18 +101,6 @@ def count_active(bitmaps: Broadcast, with_words: bool):
     return run
 
 
-def bitmap_of(hashes: DataFrame) -> bytes:
-    """The bits of all hashes, compressed; they are put together in Spark, and at most ``BITS`` of them reach the driver."""
-    bit = F.shiftrightunsigned("hash", 20).bitwiseAND(F.lit(BITS - 1)) + 1
-    parts = hashes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bitmap = bytearray(BITS // 8)
-    for row in parts.toLocalIterator():
-        start = (row["part"] - 1) * len(row["bits"])
-        bitmap[start : start + len(row["bits"])] = row["bits"]
-    return zstandard.compress(bytes(bitmap), 1)
-
-
 def frequent_hashes(texts: DataFrame, least: int) -> DataFrame:
     """``hash`` of every phrase that occurs ``least`` times in ``texts(lang, text)``, and of few others."""
     spark = texts.sparkSession

@@ -88,7 +88,7 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, and whether it is the one that stays."""
-    return near_dedup.near_duplicate_groups(documents(spark, folder))
+    return near_dedup.near_duplicate_groups(documents(spark, folder)).drop("text_hash")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

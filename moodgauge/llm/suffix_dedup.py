@@ -12,7 +12,7 @@ always meet under the same hash, wherever they are.
 
 A common phrase in ever different surroundings would send a block of each document to the same hash.  Such hashes
 are found in a sample first, and each 50-byte string under them is a block of its own, with a hash of its own.
-As equal strings have the same smallest hash, they still meet.
+As equal strings have the same smallest hash, they still meet.  Tasks get these hashes as a bitmap of fixed size.
 
 Texts move between machines once, and a second time only for documents with such parts.
 """
@@ -27,7 +27,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from moodgauge.llm.bitmaps import bitmap_of, has_bits, unpacked as unpacked_bitmap
 from moodgauge.llm.run_index import RunIndex
 from moodgauge.llm.tables import doc_texts, stored
 
@@ -36,6 +38,8 @@ GRAM = 24
 #: One in so many documents is searched for crowded hashes: those with at least so many different blocks in the sample.
 #: Any choice gives the same result; this one leaves about 16,000 blocks (1 MB of text) under one hash, however large the corpus.
 SAMPLED, CROWDED = 100, 160
+#: The texts to be compared in one task are divided further by hash, and indexed one part after the other.
+INDEXED_IN = 16
 #: A document without an id counts as later than all others.
 NO_ID = (1 << 63) - 1
 
@@ -86,10 +90,10 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def blocks(data: bytes, crowded: np.ndarray = np.empty(0, "u8")) -> tuple[np.ndarray, ...]:
+def blocks(data: bytes, crowded: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """``key``, ``fingerprint``, ``start`` and number of 50-byte strings of each block of a text.
 
-    Blocks with one of the ``crowded`` keys (ascending) are divided into their strings.
+    Blocks with a key in the bitmap ``crowded`` are divided into their strings.
     """
     n = len(data)
     if n < REPEATED:
@@ -114,8 +118,8 @@ def blocks(data: bytes, crowded: np.ndarray = np.empty(0, "u8")) -> tuple[np.nda
     up, down = _Powers.get(len(grams) + 1)
     sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(grams * down[:-1], dtype="u8")))
     keys = _mixed(least[starts] * _M[3])
-    if len(crowded):
-        divided = crowded[np.minimum(np.searchsorted(crowded, keys), len(crowded) - 1)] == keys
+    if crowded is not None:
+        divided = has_bits(crowded, keys)
         if divided.any():
             single = np.flatnonzero(np.repeat(divided, strings))
             ends = grams[single] * _M[0] + grams[single + REPEATED - GRAM]
@@ -156,20 +160,20 @@ def _keys_and_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(prints.view("i8"))], ["key", "print"])
 
 
-def crowded_keys(texts: DataFrame) -> np.ndarray:
-    """Keys that have many different blocks, ascending."""
+def crowded_keys(texts: DataFrame) -> bytes:
+    """A compressed bitmap of the keys that have many different blocks."""
     sample = texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
     found = sample.mapInArrow(_keys_and_prints, "key long, print long").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("blocks"))
-    keys = found.where(F.col("blocks") >= CROWDED).select("key").toArrow()["key"].to_numpy()
-    return np.sort(keys.astype("i8").view("u8"))
+    return bitmap_of(found.where(F.col("blocks") >= CROWDED).select(F.col("key").alias("hash")))
 
 
-def find_blocks(buckets: int, crowded: np.ndarray):
+def find_blocks(buckets: int, crowded: bytes):
     """Sends on each block's first place in the batch, and the places already known to repeat it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = unpacked_bitmap(crowded)
         for batch in batches:
-            found = [blocks(t.as_py().encode(), crowded) for t in batch["text"]]
+            found = [blocks(t.as_py().encode(), bitmap) for t in batch["text"]]
             if not found:
                 continue
             docs, twins = (np.repeat(batch[c].to_numpy(zero_copy_only=False), [len(f[0]) for f in found]) for c in ("doc_id", "twin"))
@@ -190,7 +194,8 @@ def find_blocks(buckets: int, crowded: np.ndarray):
 def settle_blocks(buckets: int):
     """Per document bucket: spans that an earlier document has whole, and those whose text must be compared.
 
-    The latter carry the number of their block bucket plus one in ``asks``.
+    The latter carry in ``asks`` which texts they are compared with: the number of their block bucket plus one, and
+    above it one of ``INDEXED_IN`` parts by key.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -207,7 +212,7 @@ def settle_blocks(buckets: int):
         np.maximum.at(high, which[left], d[left])
         asks = left & ((kinds > 1) & (low < high))[which] if len(k) else left
         chosen = order[later | asks]
-        number = table["bucket"][0].as_py() + 1
+        number = table["bucket"][0].as_py() + 1 + buckets * (keys[chosen].view("u8") >> np.uint64(8)).astype("i8") % INDEXED_IN
         spans = [docs[chosen], twins[chosen], starts[chosen], strings[chosen] + REPEATED - 1, np.where(asks[later | asks], number, 0)]
         spans = [np.concatenate(c) for c in zip(known, spans)]
         rows = list(_split(SPAN, (spans[0] ^ spans[1]) % buckets, spans))
@@ -220,14 +225,19 @@ def compare_texts(buckets: int):
     """Spans of blocks, given with their text, that an earlier document has in part."""
 
     def run(table: pa.Table) -> pa.Table:
-        docs, twins, starts, lengths, _ = unpacked(SPAN, table["spans"].to_pylist())
+        docs, twins, starts, lengths, asks = unpacked(SPAN, table["spans"].to_pylist())
         # A batch's spans and texts are in the same order.
         texts, at = [], 0
         joined = b"".join(zstandard.decompress(t) for t in table["text"].to_pylist())
         for n in lengths.tolist():
             texts.append(joined[at : at + n])
             at += n
-        text, within = RunIndex(texts, docs, REPEATED).repeated()
+        found = [(np.empty(0, "i8"),) * 2]
+        for part in np.unique(asks):
+            own = np.flatnonzero(asks == part)
+            text, within = RunIndex([texts[i] for i in own], docs[own], REPEATED).repeated()
+            found.append((own[text], within))
+        text, within = (np.concatenate(c) for c in zip(*found))
         begin, doc, twin = starts[text] + within, docs[text], twins[text]
         head = np.ones(len(begin), bool)
         head[1:] = (begin[1:] != begin[:-1] + 1) | (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])
@@ -240,10 +250,11 @@ def compare_texts(buckets: int):
     return run
 
 
-RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
-WORK = f"{RESULT}, twin long, text_hash long, part int, bucket int, spans binary, text binary"
+RESULT = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "own")
+WORK = ("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string, "
+        "doc_id long, twin long, part int, bucket int, spans binary, text binary")
 _NAMES = [c.split()[0] for c in WORK.split(", ")]
-_KINDS = [pa.int64()] * 4 + [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+_KINDS = [pa.int64()] * 3 + [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
 
 
 def cut(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[bytes, int]:
@@ -257,7 +268,7 @@ def cut(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[bytes, in
 
 
 def remove_spans(buckets: int, with_text: bool):
-    """Cuts the spans out of the documents of one part.
+    """Cuts the spans out of the documents of one part, and passes on the documents' ``own`` columns.
 
     A document with spans still to be compared is passed on with its text, and those spans' texts are
     gathered for each block bucket.
@@ -265,11 +276,11 @@ def remove_spans(buckets: int, with_text: bool):
 
     def run(documents: pa.Table, found: pa.Table) -> pa.Table:
         rows, asked = [], {}
-        own = documents["spans"].to_pylist() if "spans" in documents.column_names else []
-        columns = unpacked(SPAN, [b for b in [*own, *found["spans"].to_pylist()] if b])
+        known = documents["spans"].to_pylist() if "spans" in documents.column_names else []
+        columns = unpacked(SPAN, [b for b in [*known, *found["spans"].to_pylist()] if b])
         order = np.lexsort(columns[1::-1])
         doc, twin, start, length, asks = (c[order] for c in columns)
-        for doc_id, own_twin, text_hash, text in zip(*(documents[c].to_pylist() for c in ("doc_id", "twin", "text_hash")), documents["text"]):
+        for doc_id, own_twin, text in zip(documents["doc_id"].to_pylist(), documents["twin"].to_pylist(), documents["text"]):
             data = text.as_py()
             data = data.encode() if isinstance(data, str) else zstandard.decompress(data)
             a, b = np.searchsorted(doc, doc_id), np.searchsorted(doc, doc_id, "right")
@@ -282,48 +293,48 @@ def remove_spans(buckets: int, with_text: bool):
             if open_.any():
                 settled = [begin[~open_], size[~open_], to[~open_]]
                 settled = packed(SPAN, [np.full(len(settled[0]), x) for x in (doc_id, own_twin)] + settled)
-                rows.append((doc_id, *[None] * 5, own_twin, text_hash, (doc_id ^ own_twin) % buckets, None, settled, zstandard.compress(data, 1)))
+                rows.append((*[None] * 5, doc_id, own_twin, (doc_id ^ own_twin) % buckets, None, settled, zstandard.compress(data, 1)))
                 for s, n, to_ in zip(*(c[open_].tolist() for c in (begin, size, to))):
-                    asked.setdefault(to_ - 1, []).append((doc_id, own_twin, s, n, data[s : s + n]))
+                    asked.setdefault((to_ - 1) % buckets, []).append((doc_id, own_twin, s, n, to_, data[s : s + n]))
                 continue
             kept, runs = cut(data, begin, size)
-            rows.append((None if doc_id == NO_ID else doc_id, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(),
-                         kept.decode("utf-8", "ignore") if with_text else None, own_twin, text_hash, *[None] * 4))
+            rows.append((len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(),
+                         kept.decode("utf-8", "ignore") if with_text else None, *[None] * 6))
+        own = pa.array([*range(len(rows)), *[None] * len(asked)], pa.int64())
         for bucket, spans in asked.items():
-            d, w, s, n, texts = zip(*spans)
-            blob = packed(SPAN, [np.array(c, "i8") for c in (d, w, s, n, np.zeros(len(d), "i8"))])
-            rows.append((*[None] * 9, bucket, blob, zstandard.compress(b"".join(texts), 1)))
-        return pa.Table.from_batches([_batch(rows, _NAMES, _KINDS)])
+            *numbers, texts = zip(*spans)
+            rows.append((*[None] * 8, bucket, packed(SPAN, [np.array(c, "i8") for c in numbers]), zstandard.compress(b"".join(texts), 1)))
+        return pa.Table.from_batches([_batch(rows, _NAMES, _KINDS)]).append_column("own", documents["own"].combine_chunks().take(own))
 
     return run
 
 
 def _told_apart(docs: DataFrame) -> DataFrame:
-    """Texts with a ``doc_id`` to order them by, ``text_hash``, and ``twin``: the hash again where rows share the id, or else 0."""
-    texts = doc_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    """``docs`` with a ``doc_id`` to order them by and ``twin``: a hash of the text where rows share the id, or else 0."""
     shared = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("shared_id")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     shared = stored(shared.select("shared_id"), "shared-ids")
-    twin = F.when(F.col("doc_id").isNull() | F.col("shared_id").isNotNull(), F.col("text_hash")).otherwise(F.lit(0))
-    return texts.join(shared, texts["doc_id"] == shared["shared_id"], "left").select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "text_hash", twin.alias("twin"))
+    twin = F.when(F.col("doc_id").isNull() | F.col("shared_id").isNotNull(), F.xxhash64("text")).otherwise(F.lit(0))
+    return docs.join(shared, docs["doc_id"] == shared["shared_id"], "left").select(
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", twin.alias("twin"), "own")
 
 
-def _cut_texts(docs: DataFrame, with_text: bool) -> DataFrame:
-    """The rows of :func:`remove_repeats` with the ``text_hash`` of the text as given."""
-    texts = _told_apart(docs)
+def _cut_texts(docs: DataFrame, with_text: bool, *columns: str) -> DataFrame:
+    """The columns ``RESULT`` for every document; ``own`` has its ``doc_id`` and the other ``columns`` named."""
+    texts = _told_apart(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("doc_id", *columns).alias("own")))
     buckets = 4 * doc_texts(docs).rdd.getNumPartitions() + 1
-    spans = texts.mapInArrow(find_blocks(buckets, crowded_keys(doc_texts(docs))), "bucket int, blocks binary, spans binary").groupBy("bucket").applyInArrow(
+    spans = texts.select("doc_id", "text", "twin").mapInArrow(
+        find_blocks(buckets, crowded_keys(doc_texts(docs))), "bucket int, blocks binary, spans binary").groupBy("bucket").applyInArrow(
         settle_blocks(buckets), "part int, spans binary")
     spans = stored(spans, "repeated-spans")
+    shape = StructType.fromDDL(WORK).add("own", texts.schema["own"].dataType)
     parts = texts.withColumn("part", F.expr(f"CAST(pmod(doc_id ^ twin, {buckets}) AS INT)"))
-    work = parts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(remove_spans(buckets, with_text), WORK)
+    work = parts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(remove_spans(buckets, with_text), shape)
     work = stored(work, "cut-texts")
     compared = work.where("bucket IS NOT NULL").select("bucket", "spans", "text").groupBy("bucket").applyInArrow(
         compare_texts(buckets), "part int, spans binary")
-    waiting = work.where("part IS NOT NULL").select("doc_id", "twin", "text_hash", "part", "spans", "text")
-    rest = waiting.groupBy("part").cogroup(compared.groupBy("part")).applyInArrow(remove_spans(buckets, with_text), WORK)
-    columns = [*(c.split()[0] for c in RESULT.split(", ")), "text_hash"]
-    return work.where("n_bytes IS NOT NULL").select(*columns).unionByName(rest.select(*columns))
+    waiting = work.where("part IS NOT NULL").select("doc_id", "twin", "part", "spans", "text", "own")
+    rest = waiting.groupBy("part").cogroup(compared.groupBy("part")).applyInArrow(remove_spans(buckets, with_text), shape)
+    return work.where("n_bytes IS NOT NULL").select(*RESULT).unionByName(rest.select(*RESULT))
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
@@ -333,13 +344,11 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     through (NULL without ``with_text``).  Strings are judged on the texts as given.  A NULL text is empty; texts under 50 bytes stay
     whole.  Rows that share a ``doc_id``, or have none, are equally early and don't remove each other's passages.
     """
-    return _cut_texts(docs, with_text).drop("text_hash")
+    return _cut_texts(docs, with_text).select("own.doc_id", *RESULT[:-1])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` to match; every row stays."""
-    cut_texts = _cut_texts(docs, True).select(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "kept").dropDuplicates(["cut_id", "cut_hash"])
-    same = docs["doc_id"].eqNullSafe(cut_texts["cut_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == cut_texts["cut_hash"])
-    text = F.coalesce(cut_texts["kept"], docs["text"])
-    own = {"text": text, "n_chars": F.length(text).cast("long")}
-    return docs.join(cut_texts, same, "left").select(*[own.get(c, docs[c]).alias(c) for c in docs.columns])
+    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` to match; every row stays, and a NULL text becomes empty."""
+    cut_texts = _cut_texts(docs, True, *(c for c in docs.columns if c not in ("doc_id", "text", "n_chars")))
+    new = {"text": F.col("kept").alias("text"), "n_chars": F.length("kept").cast("long").alias("n_chars")}
+    return cut_texts.select(*[new.get(c, F.col("own")[c].alias(c)) for c in docs.columns])

@@ -12,7 +12,7 @@ import pytest
 import zstandard
 from tokenizers import Regex, pre_tokenizers
 
-from moodgauge.llm import phrases, resampling, vector_search
+from moodgauge.llm import bitmaps, phrases, resampling, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, score long, rank string"
 
@@ -106,7 +106,7 @@ def test_collocations(docs, least, most):
 
 
 def test_saturated_bitmap_changes_no_count(docs, monkeypatch):
-    monkeypatch.setattr(phrases, "bitmap_of", lambda hashes: zstandard.compress(b"\xff" * (phrases.BITS // 8)))
+    monkeypatch.setattr(phrases, "bitmap_of", lambda hashes: zstandard.compress(b"\xff" * (bitmaps.BITS // 8)))
     assert sorted(map(tuple, phrases.collocations(docs, 8, 80, 50).collect())) == strongest(ROWS, 8, 50)
 
 

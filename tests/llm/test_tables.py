@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from moodgauge.llm import bpe, exact_dedup, licenses, near_dedup, packing, quality, queries, suffix_dedup, toxicity, url_filter, wavelet
+from moodgauge.llm.bitmaps import unpacked
 from moodgauge.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, component_id int"
@@ -87,6 +88,36 @@ def test_near_duplicate_groups(docs):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_that_share_an_id_are_told_apart(spark):
+    pick = random.Random(4)
+    text = lambda n: " ".join(str(pick.randrange(10**6)) for _ in range(n))
+    one, other = text(80), text(80)
+    rows = [(1, one), (2, f"{one} end"), (2, other), (2, None), (3, f"{other} end"), (None, f"end {one}"), (None, text(9)), (None, None)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, component string")
+    kept = near_dedup.drop_near_duplicates(docs).collect()
+    expected = [rows[i] for i in (0, 2, 3, 6, 7)]
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(expected, key=str)
+
+
+def test_families_that_resemble_each_other_are_compared_as_a_whole(spark):
+    """Two made-up families of texts, just too different to be linked: twice the texts may take twice the rows, not four times."""
+    pick = random.Random(8)
+    base = [str(pick.randrange(10**6)) for _ in range(400)]
+    other = base[:330] + [str(pick.randrange(10**6)) for _ in range(70)]
+
+    def compared(many):
+        member = lambda words: " ".join(w if i % 400 else str(pick.randrange(10**6)) for i, w in enumerate(words, pick.randrange(400)))
+        texts = [member(words) for words in (base, other) for _ in range(many)]
+        sets = near_dedup._sets
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        shingle_sets = docs.mapInArrow(sets, "node long, set array<long>").cache()
+        family = {near_dedup.set_id(near_dedup.shingles(t)): i // many for i, t in enumerate(texts)}
+        nodes = spark.createDataFrame([(i, True, g) for i, g in family.items()], "a long, outside boolean, group long")
+        return near_dedup.sharing_rare(nodes, shingle_sets).count()
+
+    assert compared(20) == compared(40) == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, 103), (103, 101)]
     pairs = components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -138,7 +169,7 @@ def test_a_common_phrase_in_different_surroundings_is_spread(spark, monkeypatch)
     rows = [(i, text(60) + phrase + text(60) + longer + text(60)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     monkeypatch.setattr(suffix_dedup, "SAMPLED", 1)
-    crowded = suffix_dedup.crowded_keys(docs)
+    crowded = unpacked(suffix_dedup.crowded_keys(docs))
 
     def most_blocks(*more):
         """Different blocks under the most frequent key."""
