@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.llm.tables import doc_texts, stored
+from moodgauge.llm.tables import doc_texts, stored, with_values
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -84,7 +84,7 @@ def judge_documents(docs: DataFrame, host: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failed"))
     alpha, beta = beta_prior(hosts)
     rates = hosts.select("host", ((F.col("failed") + alpha) / (F.col("n") + alpha + beta)).alias("host_rate"))
-    return figures.join(rates, "host", "left").withColumn(
+    return with_values(figures, rates, "host", F.xxhash64("doc_id", "n_words", "word_chars")).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= HOST_LIMIT))
 
 

@@ -13,7 +13,10 @@ import struct
 
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 1_500_000  # per process, about 300 MB; beyond it the words start anew
+#: Bytes of words and ids that a process keeps, about; beyond it the words start anew.
+BYTES_KEPT = 300 << 20
+#: Longer words, such as whole paragraphs of a script without blanks, hardly come again and aren't kept.
+LONGEST_KEPT = 64
 
 # White space as the vocabularies' patterns define it (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -23,15 +26,22 @@ _SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
 
 
 class _Words(dict):
-    """Maps a word to its ids; a word not seen yet is encoded and kept."""
+    """Maps a word to its ids; a word not seen yet is encoded and, unless it is long, kept."""
 
     def __init__(self, encode):
-        self.encode = encode
+        self.encode, self.size = encode, 0
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(word)
+        ids = self.encode(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
+            self.size += 180 + 4 * len(word) + len(ids)  # with both objects and the table's entry
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self.size = 0
+
 
 class ByteLevelWords:
     """Encodes texts for byte-level vocabularies, where a blank belongs to the word after it.
@@ -55,7 +65,7 @@ class ByteLevelWords:
         return self.encode_piece(" " + word)
 
     def __call__(self, text: str) -> bytes:
-        if len(self.plain) + len(self.after_blank) > WORDS_KEPT:
+        if self.plain.size + self.after_blank.size > BYTES_KEPT:
             self.plain.clear()
             self.after_blank.clear()
         if _UNUSUAL_SPACE.search(text):
@@ -81,7 +91,7 @@ class LowerCaseWords:
     def __call__(self, text: str) -> bytes:
         if _SEPARATOR_CONTROLS.search(text):  # Python splits at these, the vocabularies don't
             return self.encode_piece(text)
-        if len(self.words) > WORDS_KEPT:
+        if self.words.size > BYTES_KEPT:
             self.words.clear()
         return b"".join(map(self.words.__getitem__, text.split()))
 

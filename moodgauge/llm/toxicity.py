@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.llm.tables import doc_texts
+from moodgauge.llm.tables import doc_texts, stored
 
 #: Labelled texts of each class that the model is fitted to, and the longest of them in characters: at
 #: most 2 * 3000 * 20,000 characters reach the driver.  Everything else covers all documents.
@@ -130,15 +130,20 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityMo
 
 
 def fit_documents(docs: DataFrame, labels: DataFrame, usable) -> ToxicityModel:
-    """Fit to a bounded sample, by hash, of the labelled documents for which ``usable`` holds."""
-    labelled = labels.where(F.col("toxic").isNotNull() & usable).select("doc_id", "toxic")
+    """Fit to a bounded sample, by hash, of the labelled documents for which ``usable`` holds.
+
+    Only ids, hashes and lengths of all documents move; texts are fetched for the sample alone.  Repeated labels and rows count once.
+    """
+    labelled = labels.where(F.col("toxic").isNotNull() & usable).select("doc_id", "toxic").distinct()
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    texts = doc_texts(docs).where(F.length("text").between(1, FIT_CHARS)).join(labelled, "doc_id")
-    sample = {
-        label: [r["text"] for r in texts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS).select("text").collect()]
-        for label in (1, 0)
-    }
-    return fit(sample[1], sample[0], counts.get(1, 0) / max(1, sum(counts.values())))
+    texts = doc_texts(docs).where(F.length("text").between(1, FIT_CHARS)).withColumn("text_hash", F.xxhash64("text"))
+    found = stored(texts.select("doc_id", "text_hash").distinct().join(labelled, "doc_id"), "labelled-texts")
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("text_hash")]
+    chosen = [found.where(F.col("toxic") == label).orderBy(*order).limit(FIT_ROWS) for label in (1, 0)]
+    sample = texts.join(F.broadcast(stored(chosen[0].unionByName(chosen[1]), "toxicity-sample")), ["doc_id", "text_hash"])
+    rows = sample.dropDuplicates(["doc_id", "text_hash", "toxic"]).select("toxic", "text", F.struct(*order).alias("turn")).collect()
+    rows.sort(key=lambda r: r["turn"])
+    return fit(*([r["text"] for r in rows if r["toxic"] == label] for label in (1, 0)), counts.get(1, 0) / max(1, sum(counts.values())))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

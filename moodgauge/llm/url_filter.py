@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.llm.tables import stored
+from moodgauge.llm.tables import stored, with_values
 
 #: (host and path, verdict); a rule holds for the host's subdomains too.
 RULES = (
@@ -25,7 +25,7 @@ RULES = (
 )
 #: Share of a host's score that follows its links; the rest returns to the seeds.
 FOLLOWED = 0.85
-ROUNDS = 20
+#: Scores have settled when they change by less than this share of all that the seeds give.
 SETTLED = 1e-4
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -50,7 +50,7 @@ def fitting_rule(host: Column, path: Column, rules) -> Column:
 
 
 def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """``kind`` (trust or distrust), ``host`` and ``score`` after following links until scores settle.
+    """``kind`` (trust or distrust), ``host`` and ``score`` after following links until scores settle and no more hosts are reached.
 
     ``seeds`` has each host's share of either kind, ``links`` the ``source``, ``target`` and number ``n`` of links.
     """
@@ -61,15 +61,18 @@ def host_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
                    "host-links")
     start = seeds.select("kind", "host", (F.col("share") * (1 - FOLLOWED)).alias("part"), F.lit(0.0).alias("last"))
     scores = stored(seeds.select("kind", "host", F.col("share").alias("score"), F.lit(0.0).alias("change")), "host-scores")
-    for _ in range(ROUNDS):
+    given, reached = seeds.agg(F.sum("share"), F.count(F.lit(1))).first()
+    while given:
         moved = scores.join(steps, (scores["kind"] == steps["kind"]) & (scores["host"] == steps["source"])).select(
             scores["kind"], F.col("target").alias("host"), (F.col("score") * F.col("share") * FOLLOWED).alias("part"), F.lit(0.0).alias("last"))
         last = scores.select("kind", "host", F.lit(0.0).alias("part"), F.col("score").alias("last"))
         total = start.unionByName(moved).unionByName(last).groupBy("kind", "host").agg(
             F.sum("part").alias("score"), F.sum("last").alias("last"))
         scores = stored(total.select("kind", "host", "score", F.abs(F.col("score") - F.col("last")).alias("change")), "host-scores")
-        if (scores.agg(F.sum("change")).first()[0] or 0.0) < SETTLED:
+        change, hosts = scores.agg(F.sum("change"), F.count(F.lit(1))).first()
+        if change < SETTLED * given and hosts == reached:
             break
+        reached = hosts
     return scores
 
 
@@ -94,6 +97,6 @@ def judge_pages(pages: DataFrame, rules=RULES) -> DataFrame:
     scores = host_scores(stored(shares, "host-seeds"), links)
     blocked = stored(scores.groupBy("host").agg(F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(-F.col("score"))).alias("balance")),
                      "host-verdicts").where("balance < 0")
-    return judged.drop("html").join(blocked, "host", "left").select(
+    return with_values(judged.drop("html"), blocked, "host", F.xxhash64("page_id", "path")).select(
         "page_id", "host", "path", "by_rule.rule",
         F.coalesce("by_rule.verdict", F.when(F.col("balance") < 0, "block").otherwise("allow")).alias("verdict"))

@@ -24,8 +24,8 @@ from moodgauge.llm.tables import doc_texts
 from moodgauge.llm.tokens import encoder, little_endian
 
 SHARD_TOKENS = 1 << 19
-SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
-ENCODED = "part int, shard int, place long, doc_id long, before long, n_tokens long, ids binary"
+SHARDS = "part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
+DECODED = "doc_id long, start long, n_tokens long, ids binary"
 _HEAD = struct.Struct("<QB")
 
 
@@ -135,13 +135,13 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -
 
     def shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = encoder(tokenizer_path), TaskContext.get().partitionId()
-        shard, tokens, doc_ids, texts = 0, 0, [], []
+        before, tokens, doc_ids, texts = 0, 0, [], []
 
         def row() -> pa.RecordBatch:
             matrix = WaveletMatrix.of(np.frombuffer(b"".join(texts), "<u4")).to_bytes()
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            values = [part, shard, tokens, doc_ids, [len(x) // 4 for x in texts], matrix]
-            names = ["part", "shard", "n_tokens", "doc_ids", "lengths", "matrix"]
+            kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            values = [part, before, tokens, doc_ids, [len(x) // 4 for x in texts], matrix]
+            names = ["part", "before", "n_tokens", "doc_ids", "lengths", "matrix"]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
         for batch in batches:
@@ -152,7 +152,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -
                 tokens += len(ids) // 4
                 if tokens >= SHARD_TOKENS:
                     yield row()
-                    shard, tokens, doc_ids, texts = shard + 1, 0, [], []
+                    before, tokens, doc_ids, texts = before + tokens, 0, [], []
         if texts:
             yield row()
 
@@ -170,19 +170,15 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                 lengths = np.array(batch["lengths"][i].as_py(), "i8")
                 stops = np.cumsum(lengths)
                 ids = WaveletMatrix.from_bytes(batch["matrix"][i].as_py()).ids().astype("<u4").tobytes()
-                n = len(lengths)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([batch["part"][i].as_py()] * n, pa.int32()),
-                    pa.array([batch["shard"][i].as_py()] * n, pa.int32()),
-                    pa.array(range(n), pa.int64()), batch["doc_ids"][i].values,
-                    pa.array(stops - lengths), pa.array(lengths),
+                    batch["doc_ids"][i].values, pa.array(batch["start"][i].as_py() + stops - lengths), pa.array(lengths),
                     pa.array([ids[4 * (b - a) : 4 * b] for a, b in zip(lengths, stops)], pa.binary()),
-                ], [c.split()[0] for c in ENCODED.split(", ")])
+                ], [c.split()[0] for c in DECODED.split(", ")])
 
     files = spark.read.schema(SHARDS).parquet(path)
-    totals = files.groupBy("part", "shard").agg(F.sum("n_tokens").alias("shard_tokens"))
-    up_to = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("part", "shard", F.coalesce(F.sum("shard_tokens").over(up_to), F.lit(0)).alias("shard_start"))
-    documents = files.select("part", "shard", "doc_ids", "lengths", "matrix").mapInArrow(decoded, ENCODED)
-    return documents.join(starts, ["part", "shard"]).select(
-        "doc_id", (F.col("shard_start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    # One row per task that wrote the folder, however many shards and documents there are.
+    totals = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    up_to = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("part", F.coalesce(F.sum("total").over(up_to), F.lit(0)).alias("part_start"))
+    placed = files.join(F.broadcast(starts), "part").select("doc_ids", "lengths", "matrix", (F.col("part_start") + F.col("before")).alias("start"))
+    return placed.mapInArrow(decoded, DECODED)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from moodgauge.llm import bpe, exact_dedup, licenses, near_dedup, packing, quality, queries, suffix_dedup, toxicity, url_filter, wavelet
+from moodgauge.llm import bpe, exact_dedup, licenses, near_dedup, packing, quality, queries, suffix_dedup, tokens, toxicity, url_filter, wavelet
 from moodgauge.llm.bitmaps import unpacked
 from moodgauge.llm.components import components
 
@@ -247,3 +247,54 @@ def test_pipeline_stages_keep_columns_and_drop_copies(spark, data_root):
         left = stage(spark, docs, folder)
         assert left.columns == docs.columns and 0 < left.count() <= docs.count(), name
     assert corpus_pipeline.run(spark, folder).agg({"length": "sum"}).first()[0] > 0
+
+
+def test_distrust_reaches_the_far_end_of_a_chain_of_links(spark):
+    pages = [(0, "http://bad.net/es/", None)] + [
+        (i, f"http://h{i}.org/", f'<a href="http://{"bad.net" if i == 1 else f"h{i - 1}.org"}/">') for i in range(1, 27)]
+    found = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.verdict for r in found.collect()} == {"block"}
+
+
+def test_host_scores_equal_page_rank_by_power_iteration(spark):
+    pick = random.Random(2)
+    links = {(pick.randrange(12), pick.randrange(12)): pick.randint(1, 4) for _ in range(30)}
+    links = {(a, b): n for (a, b), n in links.items() if a != b}
+    seeds = {0: 0.5, 3: 1.0}
+    step = np.zeros((12, 12))
+    for (a, b), n in links.items():
+        step[b, a] = n / sum(m for (c, _), m in links.items() if c == a)
+    start = np.array([seeds.get(i, 0.0) for i in range(12)])
+    score = start
+    for _ in range(500):
+        score = 0.15 * start + 0.85 * step @ score
+    found = url_filter.host_scores(
+        spark.createDataFrame([("trust", str(h), s) for h, s in seeds.items()], "kind string, host string, share double"),
+        spark.createDataFrame([(str(a), str(b), n) for (a, b), n in links.items()], "source string, target string, n long")).collect()
+    assert np.allclose([next((r.score for r in found if r.host == str(i)), 0) for i in range(12)], score, atol=1e-3)
+
+
+def test_whole_pipeline_keeps_every_unique_text(spark, tmp_path):
+    pick = random.Random(6)
+    text = lambda n: " ".join(f"{pick.randrange(10**8):x}" for _ in range(n))
+    unique, near = [text(30) for _ in range(12)], text(60)
+    rows = [(i // 2, t) for i, t in enumerate(unique[:8])] + [(None, t) for t in unique[8:]]  # two texts for each id
+    rows += [(50, None), (51, ""), (None, None), (60, near), (61, f"{near} end"), (0, f"{near} too"), (0, unique[0]), (70, unique[1]), (70, unique[1])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), "clash") for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long, kept string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    left = [r.text for r in docs.collect()]
+    assert sorted(t for t in left if t and not t.startswith(near[:200])) == sorted(unique)
+    assert sum(t.startswith(near[:200]) for t in left) == 1 and left.count("") == 1
+    assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() >= 7
+
+
+def test_long_words_are_not_kept():
+    words = tokens.ByteLevelWords(lambda piece: piece.encode())
+    for i in range(50):
+        words("x" * 1000 + str(i))
+    assert words.plain.size == 0
+    words("one two")
+    assert 0 < words.plain.size + words.after_blank.size < 1000
