@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodgauge.llm import exact_dedup, near_dedup, packing, queries, suffix_dedup, toxicity
-from moodgauge.llm.tables import documents, stored
+from moodgauge.llm.tables import documents, temporary_tables
+from moodgauge.session import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``folder``."""
+    """All stages over the ``documents`` table in ``folder``.
+
+    NULL texts count as empty and rows without a ``doc_id`` as documents of their own; of rows that repeat both id and text one
+    stays.  Each stage's intermediate tables are deleted once its result is written.
+    """
     docs = documents(spark, folder)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"corpus-{name}")
+        path = scratch_folder(spark, f"corpus-{name}")
+        with temporary_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
