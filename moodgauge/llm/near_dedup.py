@@ -141,15 +141,23 @@ def sharing_rare(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     rare = stored(rare.select("shingle", F.col("node").alias("a"), "n", "group", "outside", (F.col("n") - F.col("turn") + 1).alias("rest")), "rare-shingles")
     outside = rare.where("outside").select("shingle", F.col("a").alias("c"), F.col("n").alias("k"), F.col("group").alias("own"), F.col("rest").alias("left"))
 
-    groups = rare.groupBy("group", "shingle").agg(F.min("n").alias("least"))
-    met = outside.join(groups, "shingle").where(F.col("group") != F.col("own")).groupBy("c", "group").agg(F.min("least").alias("least"), F.first("k").alias("k"))
-    asked = stored(met, "met-groups").join(held.select(F.col("node").alias("c"), "shingle"), "c")
-    shared = asked.join(held.select("group", "shingle"), ["group", "shingle"], "left_semi").groupBy("c", "group", "k", "least").agg(F.count(F.lit(1)).alias("shared"))
+    def possible(least: Column, most: Column, rest: Column) -> Column:
+        """Whether ``c`` can be similar to a set of ``least`` to ``most`` shingles, if this is the first they share."""
+        size = F.greatest(least, F.ceil(F.col("k") * SIMILAR / 100))
+        return (size <= most) & (100 * F.col("k") >= SIMILAR * least) & ((100 + SIMILAR) * F.least(rest, "left") >= SIMILAR * (F.col("k") + size))
+
+    groups = rare.groupBy("group", "shingle").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"))
+    close = possible(F.col("least"), F.col("most"), F.col("rest"))
+    met = outside.join(groups, "shingle").where((F.col("group") != F.col("own")) & close).groupBy("c", "k", "group").agg(F.min("least").alias("least"))
+    met = stored(met, "met-groups")
+    theirs = held.join(met.select("group").distinct(), "group", "left_semi").select("group", "shingle")
+    shared = met.join(held.select(F.col("node").alias("c"), "shingle"), "c").join(theirs, ["group", "shingle"], "left_semi").groupBy(
+        "c", "k", "group", "least").agg(F.count(F.lit(1)).alias("shared"))
     size = F.greatest("least", F.ceil(F.col("k") * SIMILAR / 100))
     similar = stored(shared.where((100 + SIMILAR) * F.col("shared") >= SIMILAR * (F.col("k") + size)).select("c", "group"), "similar-groups")
 
-    enough = (100 + SIMILAR) * F.least("rest", "left") >= SIMILAR * (F.col("n") + F.col("k"))  # if this is the first they share
-    return outside.join(similar, "c").join(rare.drop("outside"), ["group", "shingle"]).where(_close(F.col("n"), F.col("k")) & enough).select(
+    others = rare.drop("outside").join(similar.select("group").distinct(), "group", "left_semi")
+    return outside.join(similar, "c").join(others, ["group", "shingle"]).where(possible(F.col("n"), F.col("n"), F.col("rest"))).select(
         F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
 
 
@@ -166,11 +174,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Rows without an id come last, so they stand for a group only if all of it has none.
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     classes = stored(sketches.where("n > 0").groupBy("node").agg(F.min(F.struct(order.alias("first"), "n", "keys")).alias("c")).select("node", "c.*"), "shingle-classes")
-    rows = classes.select(F.col("node").alias("a"), "n", F.posexplode("keys").alias("band", "key"))
+    # The earliest document of a bucket is most likely the one that others were copied from.
+    rows = classes.select(F.col("node").alias("a"), "n", F.coalesce("first.doc_id", F.lit((1 << 63) - 1)).alias("age"), F.posexplode("keys").alias("band", "key"))
     smallest = stored(
-        rows.groupBy("band", "key").agg(F.min(F.struct("a", "n")).alias("s"), F.count(F.lit(1)).alias("members")).where("members > 1").select(
+        rows.groupBy("band", "key").agg(F.min(F.struct("age", "a", "n")).alias("s"), F.count(F.lit(1)).alias("members")).where("members > 1").select(
             "band", "key", F.col("s.a").alias("b"), F.col("s.n").alias("m")), "bucket-smallest")
-    members = stored(rows.join(smallest, ["band", "key"]), "bucket-members")
+    members = stored(rows.drop("age").join(smallest, ["band", "key"]), "bucket-members")
 
     compared = classes.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi").select("first.*")
     one = texts["doc_id"].eqNullSafe(compared["doc_id"]) & (texts["text_hash"] == compared["text_hash"])
