@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodgauge.operators import consent, corrections, linkage
+from moodgauge.operators import consent, corrections, history, linkage
 from moodgauge.operators.respondents import scored
 from moodgauge.plans.reports import severity_distribution_of
 from moodgauge.plans.survey import Survey
@@ -57,3 +57,9 @@ def corrected_severity_distribution(spark: SparkSession, folder: str) -> DataFra
     s = Survey(spark, folder)
     curated = corrections.apply_corrections(s.responses, tables.response_changes(spark, folder), s.instrument)
     return severity_distribution_of(scored(curated, s.instrument), s.instrument)
+
+
+def severity_as_known_then(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents per month, scale and severity level, from what was known at each month's end."""
+    s = Survey(spark, folder)
+    return history.severity_by_month_end(s.responses, tables.response_changes(spark, folder), s.instrument)

@@ -87,3 +87,37 @@ CORRECTED_RESPONSES = "WITH " + _curated_ctes().rstrip().rstrip(",") + "\nSELECT
 CORRECTED_SEVERITY_DISTRIBUTION = respondent_levels(source="curated", prelude=_curated_ctes()) + """
 SELECT scale, level, level_rank, CAST(count(*) AS BIGINT) AS n
 FROM lv WHERE level_rank IS NOT NULL GROUP BY ALL ORDER BY level_rank"""
+
+
+def _known_then_ctes() -> str:
+    """``known``: every response as known at the end of each month, with the month's number in the last digits of its id."""
+    items = [f"q{i}a" for i in range(1, 43)]
+    pivots = ", ".join(f"bool_or(f = '{c}') AS has_{c}, max(CASE WHEN f = '{c}' THEN s.v END) AS v_{c}" for c in items)
+    replaced = ", ".join(f"CASE WHEN p.has_{c} THEN CAST(p.v_{c} AS INTEGER) ELSE r0.{c} END AS {c}" for c in items)
+    first, last = (f"(SELECT {x}(received_at AT TIME ZONE 'UTC') FROM responses)" for x in ("min", "max"))
+    return f"""
+month_ends AS (
+    SELECT month, month + INTERVAL 1 MONTH AS until, row_number() OVER (ORDER BY month) AS i
+    FROM (SELECT unnest(generate_series(date_trunc('month', {first}), date_trunc('month', greatest(
+        {last}, (SELECT max(changed_at AT TIME ZONE 'UTC') FROM response_changes))), INTERVAL 1 MONTH)) AS month)
+),
+set_then AS (
+    SELECT i, response_id, lower(trim(field)) AS f, max({{'t': changed_at, 'c': change_id, 'v': new_value}}) AS s
+    FROM response_changes JOIN month_ends ON (changed_at AT TIME ZONE 'UTC') < until
+    WHERE lower(trim(kind)) = 'correction' GROUP BY ALL
+),
+pivoted AS (SELECT i, response_id, {pivots} FROM set_then GROUP BY ALL),
+known AS (
+    SELECT r0.* REPLACE (r0.response_id * 1000 + e.i AS response_id, {replaced})
+    FROM (SELECT DISTINCT ON (response_id) * FROM responses) r0
+    JOIN month_ends e ON (r0.received_at AT TIME ZONE 'UTC') < e.until
+    LEFT JOIN pivoted p ON p.response_id = r0.response_id AND p.i = e.i
+    WHERE NOT EXISTS (SELECT 1 FROM response_changes w WHERE w.response_id = r0.response_id AND lower(trim(w.kind)) = 'withdrawal'
+                      AND (w.changed_at AT TIME ZONE 'UTC') < e.until)
+),
+"""
+
+
+SEVERITY_AS_KNOWN_THEN = respondent_levels(source="known", prelude=_known_then_ctes()) + """
+SELECT CAST(month AS DATE) AS month, scale, level, level_rank, CAST(count(*) AS BIGINT) AS n
+FROM lv JOIN month_ends ON i = response_id % 1000 WHERE level_rank IS NOT NULL GROUP BY ALL"""

@@ -210,7 +210,8 @@ def test_near_duplicate_groups_match_union_find(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["near_duplicate_groups", "erase_withdrawn_responses", "corrected_responses", "corrected_severity_distribution"]
+    "name", ["near_duplicate_groups", "erase_withdrawn_responses", "corrected_responses", "corrected_severity_distribution",
+             "severity_as_known_then"]
 )
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_intake_matches_sql(spark, data_root, name, folder_name):

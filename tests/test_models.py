@@ -8,10 +8,14 @@ against the error bounds and laws its result must satisfy.
 import math
 import unicodedata
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from moodgauge.operators.psychometrics import severe_odds_model
+from moodgauge.spec import Code, dass42
 from moodgauge.plans import checks as C
 
 FOLDERS = ["sf0.01", "odd"]
@@ -342,3 +346,15 @@ def test_factor_loadings_recover_three_scales(spark):
     assert sorted(got.groupby("factor").factor_scale.first()) == sorted(inst.scales)
     best = got.loc[got.groupby("item_no").loading.idxmax()]
     assert (best.factor_scale == best.scale).all()
+
+
+def test_odds_model_has_one_term_for_codes_that_share_a_label(spark):
+    base = dass42()
+    codes = (Code(1, "A", 1), Code(2, "Other", 2), Code(3, "Other", 3), Code(4, "A", 4))
+    instrument = replace(base, codebooks=base.codebooks | {"gender": codes})
+    counts = {1: (5, 15), 2: (4, 6), 3: (8, 2), 4: (1, 9)}  # severe and other respondents of each code
+    rows = [(5, code) for code, (n, _) in counts.items() for _ in range(n)] + [(1, code) for code, (_, n) in counts.items() for _ in range(n)]
+    model = severe_odds_model(spark, spark.createDataFrame(rows, "depression_rank int, gender int"), instrument, "depression", ("gender",))
+    found = {r.term: r.odds_ratio for r in model.collect()}
+    assert set(found) == {"intercept", "gender=Other"}
+    assert np.isclose(found["gender=Other"], (12 / 8) / (6 / 24), rtol=1e-4)
