@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from moodgauge.llm.bitmaps import bitmap_of, has_bits, unpacked
 from moodgauge.llm.tables import stored
 
-SHARDS = 4
+#: Few, so that there are few jobs; the first phrases of two words are counted from the second shard on.
+SHARDS = 2
 LONGEST = 4
 #: Bytes of text whose phrases are counted together, and counted occurrences that a task holds.
 CHUNK_BYTES, HELD = 1 << 22, 1 << 22
