@@ -16,7 +16,7 @@ time, count, smallest response id, reduced map-side, so even a key holding
 a third of all rows is cut down before any shuffle - then a running sum over
 those bucket summaries per key (bounded by the key's time span, not its
 rows) to number the components, and one join that labels each response with
-its group.  No task ever holds the rows of a whole group.
+its group and deals the rows of a burst over several tasks.  No task ever holds the rows of a whole group.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from moodgauge.operators.quality import all_items_present
 from moodgauge.operators.respondents import RESPONSE_KEY, one_per_response
+from moodgauge.operators.spread import join_spread
 from moodgauge.spec import Instrument
 
 DEMOGRAPHIC_COMPARE = ("gender", "age", "religion", "orientation", "married", "education")
@@ -61,7 +62,7 @@ def near_duplicate_groups(responses: DataFrame, instrument: Instrument, window_s
         F.min("min_id").alias("group_id"), F.sum("n").alias("group_size")
     ).where(F.col("group_size") >= 2)
     labelled = buckets.join(groups, [*key, "component"]).select(*key, "bucket", "group_id", "group_size")
-    return rows.join(labelled, [*key, "bucket"]).select(RESPONSE_KEY, "group_id", "group_size")
+    return join_spread(rows, labelled, [*key, "bucket"], F.col(RESPONSE_KEY)).select(RESPONSE_KEY, "group_id", "group_size")
 
 
 def _null_safe_all_equal(cols: list[str], left: str, right: str):

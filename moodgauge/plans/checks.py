@@ -129,6 +129,18 @@ def rasch_item_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     return psychometrics.rasch_item_difficulty(spark, s.responses, s.instrument)
 
 
+def improbable_answer_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each respondent's answers contradict their own score on each scale."""
+    s = Survey(spark, folder)
+    return psychometrics.improbable_answer_patterns(spark, s.responses, s.instrument)
+
+
+def short_form_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven items of each scale that stand in best for all of them."""
+    s = Survey(spark, folder)
+    return psychometrics.short_form_items(spark, s.responses, s.instrument)
+
+
 def answer_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of similar answer profiles that each complete response belongs to."""
     s = Survey(spark, folder)

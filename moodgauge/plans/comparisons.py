@@ -71,6 +71,42 @@ def item_bias_by_group(spark: SparkSession, folder: str) -> DataFrame:
         "item_no", "scale", "dimension", "value", "n_matched", "bias")
 
 
+def most_affected_subgroups(spark: SparkSession, folder: str, min_total: int = 100, top: int = 20) -> DataFrame:
+    """Combinations of personal factors with the largest severe-or-worse share on each scale.
+
+    A subgroup fixes the values of some factors; the others are NULL.  It needs ``min_total`` respondents and a
+    larger share than each group that fixes one factor less, so factors that add nothing are left out.
+
+    Respondents are counted per combination of all factors first; the subgroups are sums of those counts.  A group with one
+    factor less has at least as many respondents, so it is never missing where its subgroup is large enough.
+    """
+    s = Survey(spark, folder)
+    factors = [*DIMENSIONS, "age"]
+    cells = decode_codes(severe_counts(s.respondents(keep=tuple(factors)), s.instrument, factors), s.instrument)
+    # A flag beside each factor tells a free one from one without a value.
+    sums = cells.cube("scale", *factors).agg(
+        F.sum("n_severe").alias("n_severe"), F.sum("total").alias("total"), F.grouping("scale").alias("all_scales"),
+        *[F.grouping(f).alias(f"{f}_free") for f in factors])
+    groups = sums.where(F.col("total") >= min_total).where("all_scales = 0")
+    for f in factors:
+        groups = groups.where((F.col(f"{f}_free") == 1) | F.col(f).isNotNull())
+    groups = groups.select("scale", *factors, "n_severe", "total")
+    for f in factors:
+        family = Window.partitionBy("scale", *[other for other in factors if other != f])
+        wider = F.max(F.when(F.col(f).isNull(), F.struct("n_severe", "total"))).over(family)
+        groups = groups.withColumn(f"without_{f}", wider)
+    for f in factors:
+        # Shares are compared as n/total > m/all <=> n*all > m*total, in whole numbers.
+        adds = F.expr(f"CAST(n_severe AS DECIMAL(19)) * without_{f}.total > CAST(without_{f}.n_severe AS DECIMAL(19)) * total")
+        groups = groups.where(F.col(f).isNull() | adds)
+    share = (F.col("n_severe") / F.col("total")).alias("share")
+    found = groups.where(F.coalesce(*[F.col(f).cast("string") for f in factors]).isNotNull()).select(
+        "scale", *factors, "n_severe", "total", share)
+    rank = F.rank().over(Window.partitionBy("scale").orderBy(F.desc("share"))).cast("long")
+    return found.withColumn("share_rank", rank).where(F.col("share_rank") <= top).select(
+        "scale", "gender", "religion", "orientation", "married", "education", "age", "n_severe", "total", "share", "share_rank")
+
+
 def factor_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each score the personal factors explain, each alone and beyond the other five."""
     s = Survey(spark, folder)

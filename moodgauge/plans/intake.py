@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodgauge.operators import consent, corrections, history, linkage
-from moodgauge.operators.respondents import scored
+from moodgauge.operators import consent, corrections, history, linkage, sharing
+from moodgauge.operators.respondents import RESPONSE_KEY, scored
 from moodgauge.plans.reports import severity_distribution_of
 from moodgauge.plans.survey import Survey
+from moodgauge.session import scratch_folder
 from moodgauge.sources import tables
-from moodgauge.sources.export_files import ingest_export_lines
+from moodgauge.sources.export_files import ingest_export_lines, write_export_ingest
 
 
 def ingest_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed submissions parsed from the raw export files, one row per response id."""
-    return ingest_export_lines(tables.export_lines(spark, folder)).parsed
+    """Typed submissions parsed from the raw export files, one row per response id.
+
+    They are written as a table, with the rejected lines and the counts per file beside them.
+    """
+    return write_export_ingest(tables.export_lines(spark, folder), scratch_folder(spark, "export-files")).parsed
 
 
 def export_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +67,16 @@ def severity_as_known_then(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents per month, scale and severity level, from what was known at each month's end."""
     s = Survey(spark, folder)
     return history.severity_by_month_end(s.responses, tables.response_changes(spark, folder), s.instrument)
+
+
+def shareable_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers that can be given to other researchers: no withdrawn responses, and nobody singled out by personal traits.
+
+    The copy is written as a table.
+    """
+    s = Survey(spark, folder)
+    curated = corrections.apply_corrections(
+        s.responses.select(RESPONSE_KEY, *s.instrument.item_columns, *sharing.TRAITS), tables.response_changes(spark, folder), s.instrument)
+    out = f"{scratch_folder(spark, 'shareable')}/responses"
+    sharing.shareable(curated, s.instrument.item_columns).write.parquet(out)
+    return spark.read.parquet(out)

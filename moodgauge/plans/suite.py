@@ -26,6 +26,7 @@ from moodgauge.operators import consent, corrections
 from moodgauge.operators.linkage import merge_sources
 from moodgauge.operators.respondents import RAW_DEMOGRAPHICS, RESPONSE_KEY, decode_codes, scored, with_levels
 from moodgauge.plans import reports as R
+from moodgauge.plans.comparisons import age_adjusted_prevalence
 from moodgauge.plans.survey import Survey
 from moodgauge.session import scratch_folder
 from moodgauge.sources import tables
@@ -78,6 +79,7 @@ def run_report_suite(spark: SparkSession, folder: str, out: str, erase_withdrawn
         audit.write.mode("overwrite").parquet(f"{out}/erasure_audit")
         audit = spark.read.parquet(f"{out}/erasure_audit")
         responses = consent.erase(responses, audit)
+    copy_tables(spark, folder, f"{out}/instrument")
     return write_reports(responses, s.instrument, out, parallel_writes)
 
 
@@ -90,6 +92,22 @@ def write_reports(responses: DataFrame, instrument: Instrument, out: str, parall
     return write_tables(report_tables(spark, resp, instrument), out, parallel_writes)
 
 
+def erase_from_reports(spark: SparkSession, stored: str, changes: DataFrame, out: str) -> DataFrame:
+    """A stored suite without the responses whose consent was withdrawn since; returns the new manifest.
+
+    ``stored`` is a folder that :func:`run_report_suite` filled.  Its respondent table is copied to ``out`` without
+    these responses, and every score and report is written anew from the copy.  The erasure audit is
+    ``out/erasure_audit``.  Delete ``stored`` once ``out`` is in use; this function leaves it as it is.
+    """
+    respondents = spark.read.parquet(f"{stored}/respondents")
+    consent.erasure_audit(respondents, changes).write.parquet(f"{out}/erasure_audit")
+    kept = consent.erase(respondents, spark.read.parquet(f"{out}/erasure_audit"))
+    kept.write.parquet(f"{out}/respondents")
+    instrument = load_instrument(spark, f"{stored}/instrument")
+    copy_tables(spark, f"{stored}/instrument", f"{out}/instrument")
+    return write_tables(report_tables(spark, spark.read.parquet(f"{out}/respondents"), instrument), out)
+
+
 def write_tables(reports: dict[str, DataFrame], out: str, parallel_writes: int = 4) -> DataFrame:
     """Write each report to its own folder under ``out``; return name, path and row count of each."""
     spark = next(iter(reports.values())).sparkSession
@@ -168,24 +186,28 @@ FURTHER_REPORTS = (
     R.group_prevalence_by_dimension, R.prevalence_profile, R.prevalence_gaps, R.extreme_groups,
     R.severity_by_country, R.monthly_prevalence_trend, R.prevalence_by_gender_and_education,
     R.severe_share_by_age_all_scales, R.comorbidity_patterns, R.band_preset_disagreements,
+    R.prevalence_by_channel, age_adjusted_prevalence,
 )
 
 
-def copy_instrument(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the instrument tables of ``folder`` to ``out``, so that reports can run on responses stored there."""
-    for name in (tables.INSTRUMENT_ITEMS, tables.SEVERITY_BANDS, tables.CODEBOOK_ENTRIES):
-        tables.read_table(spark, folder, name).write.parquet(f"{out}/{name}")
+INSTRUMENT_TABLES = (tables.INSTRUMENT_ITEMS, tables.SEVERITY_BANDS, tables.CODEBOOK_ENTRIES)
 
 
-def corrected_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every severity report recomputed on curated responses: withdrawals left out, corrections applied.
+def copy_tables(spark: SparkSession, folder: str, out: str, names: tuple[str, ...] = INSTRUMENT_TABLES) -> None:
+    """Write small tables of ``folder`` to ``out``, so that reports can run on what is stored there."""
+    for name in names:
+        tables.read_table(spark, folder, name).write.mode("overwrite").parquet(f"{out}/{name}")
+
 
-    The curated responses are written beside copies of the instrument tables, so that any query can
+def write_corrected_reports(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write every severity report on curated responses under ``out``: withdrawals left out, corrections applied.
+
+    The curated responses are written beside copies of the instrument and collector tables, so that any query can
     run on that folder; the further reports are written there too.
     """
-    instrument, out = load_instrument(spark, folder), scratch_folder(spark, "corrected-reports")
+    instrument = load_instrument(spark, folder)
     curated = f"{out}/tables"
-    copy_instrument(spark, folder, curated)
+    copy_tables(spark, folder, curated, (*INSTRUMENT_TABLES, tables.COLLECTORS))
     changes = tables.response_changes(spark, folder)
     corrections.apply_corrections(tables.responses(spark, folder), changes, instrument).write.parquet(f"{curated}/responses")
     write_reports(tables.responses(spark, curated), instrument, out)
@@ -193,6 +215,11 @@ def corrected_reports(spark: SparkSession, folder: str) -> DataFrame:
     return stacked_reports(spark, out)
 
 
+def corrected_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen aggregated reports on the curated responses, as one table."""
+    return write_corrected_reports(spark, folder, scratch_folder(spark, "corrected-reports"))
+
+
 def write_all_sources(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the curated submissions of the form and of the export files as ``out/responses``.
 
@@ -205,7 +232,7 @@ def write_all_sources(spark: SparkSession, folder: str, out: str) -> DataFrame:
     exports = ingest_export_lines(tables.export_lines(spark, folder)).parsed
     merged = merge_sources(tables.responses(spark, folder), exports, columns)
     curated = corrections.correct_rows(merged, tables.response_changes(spark, folder), instrument).drop("corrections_applied")
-    copy_instrument(spark, folder, out)
+    copy_tables(spark, folder, out)
     curated.write.parquet(f"{out}/responses")
     return spark.read.schema(curated.schema).parquet(f"{out}/responses")
 

@@ -106,8 +106,8 @@ def _value(name: str, kind: str) -> Column:
     return F.expr(f"try_cast({t} AS {kind})")
 
 
-def ingest_export_lines(lines: DataFrame) -> ExportIngest:
-    """Parse ``export_lines`` (file_name, line_no, line) into typed submissions."""
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every line after its file's header with its typed values, ``status`` and, if rejected, ``reason``."""
     data = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", _strip_cr(F.col("line")).alias("text")
     )
@@ -122,18 +122,25 @@ def ingest_export_lines(lines: DataFrame) -> ExportIngest:
         .when(first_bad > 0, F.concat(F.lit("invalid "), F.element_at("names", first_bad)))
         .alias("reason"),
     )
-    cols = [n for n, _ in EXPORT_SCHEMA]
     typed = checked.select(
         "file_name", "line_no", "text", "skipped", "reason", *[_value(n, k).alias(n) for n, k in EXPORT_SCHEMA]
     )
     reason = F.coalesce(F.col("reason"), F.when(F.col("response_id").isNull(), F.lit("missing response_id")))
-    classified = typed.withColumn("reason", F.when(~F.col("skipped"), reason)).withColumn(
+    return typed.withColumn("reason", F.when(~F.col("skipped"), reason)).withColumn(
         "status",
         F.when(F.col("skipped"), F.lit("skipped"))
         .when(F.col("reason").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("accepted")),
     )
 
+
+def ingest_export_lines(lines: DataFrame) -> ExportIngest:
+    """Parse ``export_lines`` (file_name, line_no, line) into typed submissions."""
+    return _ingested(lines, classified_lines(lines))
+
+
+def _ingested(lines: DataFrame, classified: DataFrame) -> ExportIngest:
+    cols = [n for n, _ in EXPORT_SCHEMA]
     accepted = classified.where(F.col("status") == "accepted")
     first = accepted.groupBy("response_id").agg(
         F.min(F.struct("file_name", "line_no", *[c for c in cols if c != "response_id"])).alias("row")
@@ -159,8 +166,15 @@ def ingest_export_lines(lines: DataFrame) -> ExportIngest:
     return ExportIngest(parsed, rejected, file_counts)
 
 
-def write_export_ingest(result: ExportIngest, folder: str, mode: str = "overwrite") -> None:
-    """Store the parsed table, the quarantine of rejected lines and per-file counts."""
-    result.parsed.write.mode(mode).parquet(f"{folder}/export_submissions")
-    result.rejected.write.mode(mode).parquet(f"{folder}/export_rejected_lines")
-    result.file_counts.write.mode(mode).parquet(f"{folder}/export_file_counts")
+def write_export_ingest(lines: DataFrame, folder: str) -> ExportIngest:
+    """Store the typed submissions, the quarantine of rejected lines and the counts per file under ``folder``.
+
+    The lines are parsed once, into ``export_lines_checked``; the three tables come from there.  Returns the stored tables.
+    """
+    spark = lines.sparkSession
+    classified_lines(lines).write.parquet(f"{folder}/export_lines_checked")
+    result = _ingested(lines, spark.read.parquet(f"{folder}/export_lines_checked"))
+    stored = {"export_submissions": result.parsed, "export_rejected_lines": result.rejected, "export_file_counts": result.file_counts}
+    for name, table in stored.items():
+        table.write.parquet(f"{folder}/{name}")
+    return ExportIngest(*[spark.read.schema(table.schema).parquet(f"{folder}/{name}") for name, table in stored.items()])

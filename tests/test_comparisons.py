@@ -9,7 +9,7 @@ from moodgauge.plans import comparisons, comparisons_sql, reports
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["age_adjusted_prevalence", "item_bias_by_group"])
+@pytest.mark.parametrize("name", ["age_adjusted_prevalence", "item_bias_by_group", "most_affected_subgroups"])
 def test_comparison_matches_sql(spark, data_root, name, folder):
     folder = f"{data_root}/{folder}"
     check_against_sql(getattr(comparisons, name)(spark, folder), getattr(comparisons_sql, name.upper()), folder)

@@ -291,3 +291,16 @@ def test_corrected_distribution_matches_brute_force(spark, sf001):
     got = intake.corrected_severity_distribution(spark, sf001)
     assert got.columns == ["scale", "level", "level_rank", "n"]
     assert {(r.scale, r.level, r.level_rank): r.n for r in got.collect()} == counts
+
+
+def test_export_tables_are_stored_together(spark, odd):
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/exports-{uuid.uuid4().hex[:8]}"
+    lines = tables.export_lines(spark, odd)
+    write_export_ingest(lines, folder)
+    expected = ingest_export_lines(lines)
+    for name, want in {"export_submissions": expected.parsed, "export_rejected_lines": expected.rejected,
+                       "export_file_counts": expected.file_counts}.items():
+        got = spark.read.parquet(f"{folder}/{name}")
+        assert got.dtypes == want.dtypes
+        ok, why = rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], got.columns)
+        assert ok and got.count(), f"{name}: {why}"

@@ -5,6 +5,7 @@ computation on the same Parquet tables (read with pandas, copies dropped), or
 against the error bounds and laws its result must satisfy.
 """
 
+import itertools
 import math
 import unicodedata
 
@@ -14,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from moodgauge.operators.psychometrics import severe_odds_model
+from moodgauge.operators.psychometrics import improbable_answer_patterns, severe_odds_model, short_form_items
 from moodgauge.spec import Code, dass42
 from moodgauge.plans import checks as C
 
@@ -358,3 +359,74 @@ def test_odds_model_has_one_term_for_codes_that_share_a_label(spark):
     found = {r.term: r.odds_ratio for r in model.collect()}
     assert set(found) == {"intercept", "gender=Other"}
     assert np.isclose(found["gender=Other"], (12 / 8) / (6 / 24), rtol=1e-4)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_short_forms_correlate_highest(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    resp, items, _, _ = _tables(folder)
+    got = C.short_form_items(spark, folder).toPandas()
+    assert len(got) == 21
+    for scale, grp in items.groupby("scale"):
+        x = resp[list(grp.column_name)].dropna().to_numpy(dtype=float)
+        sets = list(itertools.combinations(range(14), 7))
+        chosen = np.zeros((14, len(sets)))
+        for j, s in enumerate(sets):
+            chosen[list(s), j] = 1
+        cov = np.cov(x.T)
+        r = cov.sum(axis=0) @ chosen / np.sqrt((chosen * (cov @ chosen)).sum(axis=0) * cov.sum())
+        own = got[got.scale == scale].sort_values("item_no")
+        assert list(own.item_no) == [int(grp.item_no.iloc[j]) for j in sets[int(np.argmax(r))]]
+        picked = x[:, list(sets[int(np.argmax(r))])].sum(axis=1)
+        assert np.allclose(own.correlation, np.corrcoef(picked, x.sum(axis=1))[0, 1]) and set(own.n) == {len(x)}
+
+
+def test_short_forms_of_scales_without_spread_or_with_ties(spark):
+    # Made-up answers: depression items all alike (ties), the other scales constant.
+    inst = dass42()
+    depression = {i.column for i in inst.scale_items("depression")}
+    rows = [(n, *[n % 4 + 1 if c in depression else 2 for c in inst.item_columns]) for n in range(8)]
+    df = spark.createDataFrame(rows, "response_id bigint, " + ", ".join(f"{c} int" for c in inst.item_columns))
+    got = short_form_items(spark, df, inst).collect()
+    assert [r.item_no for r in got] == [i.item_no for i in inst.scale_items("depression")][:7]
+    assert all(r.scale == "depression" and r.correlation == 1.0 for r in got)
+    assert short_form_items(spark, df.limit(0), inst).isEmpty()
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_misfit_follows_the_item_model(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    resp, items, _, _ = _tables(folder)
+    model = C.rasch_item_difficulty(spark, folder).toPandas().set_index("item_no")
+    got = {(r.response_id, r.scale): r for r in C.improbable_answer_patterns(spark, folder).collect()}
+    expected_rows = 0
+    for scale, grp in items.groupby("scale"):
+        x = resp.set_index("response_id")[list(grp.column_name)].dropna()
+        x = x[((x >= 1) & (x <= 4)).all(axis=1)] - 1
+        x = x[(x.sum(axis=1) > 0) & (x.sum(axis=1) < 42)]
+        expected_rows += len(x)
+        steps = model.loc[grp.item_no, ["threshold_1", "threshold_2", "threshold_3"]].to_numpy()
+
+        def chances(a):
+            weights = [[math.exp(c * a - sum(t[:c])) for c in range(4)] for t in steps]
+            return [[w / sum(row) for w in row] for row in weights]
+
+        for rid, answers in x.iloc[:: max(1, len(x) // 40)].iterrows():
+            low, high = -30.0, 30.0
+            for _ in range(80):
+                a = (low + high) / 2
+                low, high = (a, high) if sum(c * p for row in chances(a) for c, p in enumerate(row)) < answers.sum() else (low, a)
+            misfit = 0.0
+            for v, row in zip(answers, chances(a)):
+                e = sum(c * p for c, p in enumerate(row))
+                misfit += (v - e) ** 2 / sum(p * (c - e) ** 2 for c, p in enumerate(row)) / 14
+            assert got[rid, scale].score == answers.sum() + 14 and math.isclose(got[rid, scale].misfit, misfit, rel_tol=1e-6)
+    assert len(got) == expected_rows
+
+
+def test_no_misfit_without_finite_thresholds(spark):
+    # Made-up answers: nobody chooses 4.
+    inst = dass42()
+    rows = [(n, *[(n + i) % 3 + 1 for i in range(42)]) for n in range(9)]
+    df = spark.createDataFrame(rows, "response_id bigint, " + ", ".join(f"{c} int" for c in inst.item_columns))
+    assert improbable_answer_patterns(spark, df, inst).isEmpty()

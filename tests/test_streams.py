@@ -5,8 +5,8 @@ import uuid
 
 import pytest
 
-from compare import check_against_sql, rows_equal
-from moodgauge.plans import reports, streams
+from compare import check_against_sql
+from moodgauge.plans import streams
 from moodgauge.plans import streams_sql as S
 from moodgauge.sources.instrument import load_instrument
 from moodgauge.streaming import queries as Q
@@ -19,8 +19,9 @@ def test_stream_matches_sql(spark, sf001, name):
     check_against_sql(getattr(streams, name)(spark, sf001), getattr(S, name.upper()), sf001)
 
 
-def test_restart_resumes_without_recounting(spark, odd):
-    """Stream half the files, stop, add the rest, restart: counts equal the batch report."""
+@pytest.mark.parametrize("name", ["severity", "daily", "hourly"])
+def test_restart_resumes_without_recounting(spark, odd, name):
+    """Stream half the files, stop, add the rest, restart: counts equal those of the whole table."""
     from pyspark.sql import functions as F
 
     base = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"restart-{uuid.uuid4().hex[:8]}")
@@ -30,20 +31,25 @@ def test_restart_resumes_without_recounting(spark, odd):
     src = f"{base}/source"
     numbered.where("half = 0").drop("half").repartition(3).write.parquet(f"{src}/a")
     inst = load_instrument(spark, odd)
-    sink = UpsertLog(f"{base}/sink", ["scale", "level_rank"])
+    keys, counted, stored, sql = {
+        "severity": (["scale", "level_rank"], lambda s: Q.severity_counts_stream(s, inst),
+                     lambda k: Q.stored_severity_counts(spark, k, inst), S.STREAMING_SEVERITY_COUNTS),
+        "daily": (["day"], lambda s: Q.daily_prevalence_stream(s, inst),
+                  lambda k: Q.stored_daily_prevalence(spark, k, inst), S.STREAMING_DAILY_PREVALENCE),
+        "hourly": (["collector_id", "hour"], Q.collector_hourly_stream,
+                   lambda k: Q.stored_collector_hourly(spark, k), S.STREAMING_COLLECTOR_HOURLY_COUNTS),
+    }[name]
+    sink = UpsertLog(f"{base}/sink", keys)
     run = Q.StreamRun(f"{base}/checkpoint", sink)
 
     def run_once():
         stream = Q.response_stream(spark, f"{src}/*", responses.schema, max_files_per_trigger=1)
-        Q.run_available(Q.severity_counts_stream(stream, inst), run, "restart_test")
+        Q.run_available(counted(stream), run, "restart_test")
 
     run_once()
     numbered.where("half = 1").drop("half").repartition(3).write.parquet(f"{src}/b")
     run_once()
-    got = [tuple(r) for r in Q.stored_severity_counts(spark, sink, inst).collect()]
-    expected = [tuple(r) for r in reports.severity_distribution(spark, odd).collect()]
-    ok, why = rows_equal(got, expected, ["scale", "level", "level_rank", "n"])
-    assert ok, why
+    check_against_sql(stored(sink), sql, odd)
     batches = [d for d in os.listdir(f"{base}/sink") if d.startswith("batch_id=")]
     assert len(batches) >= 4
 

@@ -6,7 +6,7 @@ import uuid
 import pytest
 from compare import rows_equal
 
-from moodgauge.plans import intake, reports, suite
+from moodgauge.plans import comparisons, intake, reports, suite
 from moodgauge.sources import tables
 
 
@@ -34,6 +34,29 @@ def test_suite_erases_withdrawn_responses(spark, sf001):
     assert withdrawn & everyone
 
 
+def test_later_withdrawals_leave_every_stored_table(spark, sf0001):
+    base = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"suite-{uuid.uuid4().hex[:8]}")
+    suite.run_report_suite(spark, sf0001, f"{base}/first", erase_withdrawn=False)
+    manifest = suite.erase_from_reports(spark, f"{base}/first", tables.response_changes(spark, sf0001), f"{base}/later").collect()
+    assert len(manifest) == 17
+    expected = {r.report: r for r in suite.run_report_suite(spark, sf0001, f"{base}/erased").collect()}
+    for r in manifest:
+        got, want = spark.read.parquet(r.path), spark.read.parquet(expected[r.report].path)
+        ok, why = rows_equal([tuple(x) for x in got.collect()], [tuple(x) for x in want.collect()], got.columns)
+        assert ok, f"{r.report}: {why}"
+    audit = {r.response_id for r in spark.read.parquet(f"{base}/later/erasure_audit").where("rows_removed > 0").collect()}
+    assert audit and not audit & {r.response_id for r in spark.read.parquet(f"{base}/later/respondents").collect()}
+
+
+def test_further_reports_are_written_on_corrected_responses(spark, sf0001):
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"corrected-{uuid.uuid4().hex[:8]}")
+    suite.write_corrected_reports(spark, sf0001, out)
+    for report in (reports.prevalence_by_channel, comparisons.age_adjusted_prevalence):
+        got, want = spark.read.parquet(f"{out}/{report.__name__}"), report(spark, f"{out}/tables")
+        ok, why = rows_equal([tuple(x) for x in got.collect()], [tuple(x) for x in want.collect()], got.columns)
+        assert ok and got.count(), f"{report.__name__}: {why}"
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_sources_hold_every_submission_once(spark, data_root, folder):
     folder = f"{data_root}/{folder}"
