@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,8 @@ from moodgauge.operators import corrections
 from moodgauge.operators.linkage import near_duplicate_groups as near_groups_op
 from moodgauge.plans import intake
 from moodgauge.plans import intake_sql as S
-from moodgauge.sources.export_files import EXPORT_SCHEMA, ingest_export_lines
+from moodgauge.sources.export_files import EXPORT_SCHEMA, ingest_export_lines, write_export_ingest
+from moodgauge.sources import tables
 from moodgauge.spec import dass42
 
 INT_RE = re.compile(r"^-?[0-9]+$")
