@@ -8,6 +8,7 @@ are counted in the same scans, and phrases with a rare part never are.
 A scan must know which phrases have reached the threshold.  There may be any number of them, so it gets a bitmap of
 fixed size with a bit for each one's hash.  A bit that two phrases share can only make a scan count more than needed.
 Scans count hashes; a last scan spells out the frequent ones and counts their texts, which makes all counts exact.
+The lowest bit of a hash tells the longest phrases, which no scan needs to know, as they are part of no other.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def phrase_hashes(words: list[bytes], lang: str) -> Iterator[tuple[np.ndarray, n
     runs = single ^ np.uint64(xxhash.xxh3_64_intdigest(BREAK + lang.encode()))
     within = inside
     for length in range(1, LONGEST + 1):
-        yield runs, within
+        yield runs & ~np.uint64(1) | np.uint64(length == LONGEST), within
         runs = (runs[:-1] ^ runs[:-1] >> np.uint64(29)) * _MIX + single[length:]
         within = within[:-1] & inside[length:]
 
@@ -117,7 +118,7 @@ def frequent_hashes(texts: DataFrame, least: int) -> DataFrame:
         # A rare phrase that was first seen a whole cycle ago has been counted in every shard.
         counts = stored(total.where((F.col("n") >= least) | (F.col("since") > turn - SHARDS + 1)), "phrase-counts")
         seen.destroy()
-        bitmaps = [*bitmaps[1:], bitmap_of(counts.where(F.col("n") >= least))]
+        bitmaps = [*bitmaps[1:], bitmap_of(counts.where((F.col("n") >= least) & (F.col("hash") % 2 == 0)))]
         turn += 1
     return counts.where(F.col("n") >= least).select("hash")
 
