@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodgauge.operators import approx, psychometrics, quality, scores
+from moodgauge.operators import approx, missing_answers, psychometrics, quality, scores
 from moodgauge.plans.survey import Survey
 
 
@@ -135,6 +135,12 @@ def improbable_answer_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return psychometrics.improbable_answer_patterns(spark, s.responses, s.instrument)
 
 
+def scores_with_missing_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected scale scores of respondents who left items unanswered."""
+    s = Survey(spark, folder)
+    return missing_answers.scores_with_missing_items(s.responses, s.instrument)
+
+
 def short_form_items(spark: SparkSession, folder: str) -> DataFrame:
     """The seven items of each scale that stand in best for all of them."""
     s = Survey(spark, folder)
