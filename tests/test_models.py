@@ -361,6 +361,14 @@ def test_odds_model_has_one_term_for_codes_that_share_a_label(spark):
     assert np.isclose(found["gender=Other"], (12 / 8) / (6 / 24), rtol=1e-4)
 
 
+def test_odds_model_of_many_respondents_with_a_rare_outcome(spark):
+    counts = [(1, 20_000, 1_000), (2, 30_000, 3_000), (3, 400, 60)]  # gender, respondents and severe ones
+    people = spark.createDataFrame(counts, "gender int, n int, severe int").selectExpr("gender", "explode(transform(sequence(1, n), i -> IF(i <= severe, 5, 1))) AS depression_rank")
+    found = {r.term: r.odds_ratio for r in severe_odds_model(spark, people, dass42(), "depression", ("gender",)).collect()}
+    odds = [severe / (n - severe) for _, n, severe in counts]
+    assert np.allclose(list(found.values()), [odds[0], odds[1] / odds[0], odds[2] / odds[0]], rtol=1e-6)
+
+
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_short_forms_correlate_highest(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
