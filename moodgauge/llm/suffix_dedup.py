@@ -38,6 +38,8 @@ GRAM = 24
 #: One in so many documents is searched for crowded hashes: those with at least so many different blocks in the sample.
 #: Any choice gives the same result; this one leaves about 16,000 blocks (1 MB of text) under one hash, however large the corpus.
 SAMPLED, CROWDED = 100, 160
+#: Bytes of text whose blocks, or whose documents, are compared at once, however large the table and its files are.
+HELD_BYTES = 1 << 23
 #: The texts to be compared in one task are divided further by hash, and indexed one part after the other.
 INDEXED_IN = 16
 #: A document without an id counts as later than all others.
@@ -318,10 +320,16 @@ def _told_apart(docs: DataFrame) -> DataFrame:
         F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", twin.alias("twin"), "own")
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """How many buckets the blocks and the documents are dealt into: enough for all tasks, and for ``HELD_BYTES`` each."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4 * doc_texts(docs).rdd.getNumPartitions(), size // HELD_BYTES) + 1
+
+
 def _cut_texts(docs: DataFrame, with_text: bool, *columns: str) -> DataFrame:
     """The columns ``RESULT`` for every document; ``own`` has its ``doc_id`` and the other ``columns`` named."""
     texts = _told_apart(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("doc_id", *columns).alias("own")))
-    buckets = 4 * doc_texts(docs).rdd.getNumPartitions() + 1
+    buckets = bucket_count(docs)
     spans = texts.select("doc_id", "text", "twin").mapInArrow(
         find_blocks(buckets, crowded_keys(doc_texts(docs))), "bucket int, blocks binary, spans binary").groupBy("bucket").applyInArrow(
         settle_blocks(buckets), "part int, spans binary")

@@ -162,6 +162,12 @@ def test_repeated_passages_of_texts_that_share_an_id(spark):
         assert sorted((r.doc_id or 0, r[column]) for r in operator(docs).collect()) == expected
 
 
+def test_buckets_grow_with_the_texts(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('x', 1 << 20) AS text").coalesce(1)
+    assert suffix_dedup.bucket_count(docs) >= 40 * (1 << 20) // suffix_dedup.HELD_BYTES
+    assert suffix_dedup.bucket_count(docs.limit(0)) >= 1
+
+
 def test_a_common_phrase_in_different_surroundings_is_spread(spark, monkeypatch):
     pick = random.Random(3)
     text = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
