@@ -4,8 +4,8 @@ All strings of a corpus are too many to sort together.  So each 50-byte string i
 among the 24-byte strings in it.  Neighbours mostly share that hash and form a block, and equal strings
 always meet under the same hash, wherever they are.
 
-1.  Blocks are compared whole by fingerprint, first within the batch of documents at hand (so a passage that
-    everybody has is sent on once a batch) and then over the corpus.  A block that an earlier document has is
+1.  Blocks are compared whole by fingerprint, first within the slice of documents at hand (so a passage that
+    everybody has is sent on once a slice) and then over the corpus.  A block that an earlier document has is
     removed whole.
 2.  Where one hash has different blocks, parts of them may still be equal.  Only their text is fetched,
     and a run-compressed index of it (:mod:`moodgauge.llm.run_index`) finds the repeated strings.
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ GRAM = 24
 #: One in so many documents is searched for crowded hashes: those with at least so many different blocks in the sample.
 #: Any choice gives the same result; this one leaves about 16,000 blocks (1 MB of text) under one hash, however large the corpus.
 SAMPLED, CROWDED = 100, 160
-#: Bytes of text whose blocks, or whose documents, are compared at once, however large the table and its files are.
+#: Bytes of text whose blocks a task holds at once, however large the table, its files and Spark's batches are.
 HELD_BYTES = 1 << 23
 #: The texts to be compared in one task are divided further by hash, and indexed one part after the other.
 INDEXED_IN = 16
@@ -169,15 +170,21 @@ def crowded_keys(texts: DataFrame) -> bytes:
     return bitmap_of(found.where(F.col("blocks") >= CROWDED).select(F.col("key").alias("hash")))
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with ``HELD_BYTES`` of text, or little more than one long text has."""
+    lots = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype="i8") // HELD_BYTES
+    starts = np.flatnonzero(np.diff(lots, prepend=-1)).tolist()
+    for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, stop - start)
+
+
 def find_blocks(buckets: int, crowded: bytes):
-    """Sends on each block's first place in the batch, and the places already known to repeat it."""
+    """Sends on each block's first place in the slice at hand, and the places already known to repeat it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = unpacked_bitmap(crowded)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found = [blocks(t.as_py().encode(), bitmap) for t in batch["text"]]
-            if not found:
-                continue
             docs, twins = (np.repeat(batch[c].to_numpy(zero_copy_only=False), [len(f[0]) for f in found]) for c in ("doc_id", "twin"))
             keys, prints, starts, strings = (np.concatenate(c) for c in zip(*found))
             order, _, later = first_and_later(keys, prints, docs)

@@ -3,15 +3,17 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from moodgauge.llm import bpe, exact_dedup, licenses, near_dedup, packing, quality, queries, suffix_dedup, tokens, toxicity, url_filter, wavelet
-from moodgauge.llm.bitmaps import unpacked
+from moodgauge.llm.bitmaps import bitmap_of, unpacked
 from moodgauge.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, component_id int"
@@ -168,6 +170,29 @@ def test_buckets_grow_with_the_texts(spark):
     assert suffix_dedup.bucket_count(docs.limit(0)) >= 1
 
 
+def test_memory_for_blocks_does_not_depend_on_the_batch(spark, monkeypatch):
+    pick = random.Random(8)
+    texts = [pick.randbytes(4000).hex() for _ in range(400)]
+    monkeypatch.setattr(suffix_dedup, "HELD_BYTES", 1 << 18)
+    nothing = bitmap_of(spark.createDataFrame([], "hash long"))
+    find = suffix_dedup.find_blocks(1, nothing)
+
+    def peak(n):
+        batch = pa.RecordBatch.from_pydict({"doc_id": range(n), "text": texts[:n], "twin": [0] * n})
+        tracemalloc.start()
+        for _ in find([batch]):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most - unpacked(nothing).nbytes
+
+    peak(1)
+    assert peak(400) < 2 * peak(40)
+    rows = [(i, t + texts[i // 2][:300]) for i, t in enumerate(texts[:60])]
+    found = {r.doc_id: r.kept for r in suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert found == {i: kept.decode() for i, _, _, kept in without_earlier(rows)}
+
+
 def test_a_common_phrase_in_different_surroundings_is_spread(spark, monkeypatch):
     pick = random.Random(3)
     text = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
