@@ -113,10 +113,15 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILAR * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bucket members with their ``group``; a node without links is a group of its own."""
+    placed = members.select("band", "key", "a", "n").join(groups.select(F.col("node").alias("a"), F.col("component").alias("group")), "a", "left")
+    return stored(placed.withColumn("group", F.coalesce("group", "a")), "bucket-groups")
+
+
 def with_drawn(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """Bucket members with their ``group``, and a member ``b`` of the bucket drawn by hash with its size and group (``main``)."""
-    placed = members.select("band", "key", "a", "n").join(groups.select(F.col("node").alias("a"), F.col("component").alias("group")), "a", "left")
-    placed = stored(placed.withColumn("group", F.coalesce("group", "a")), "bucket-groups")
+    placed = with_group(members, groups)
     drawn = placed.groupBy("band", "key").agg(
         F.min(F.struct(F.xxhash64("a", "band", F.lit(turn)).alias("order"), "a", "n", "group")).alias("d"),
         F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
@@ -124,6 +129,19 @@ def with_drawn(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     return stored(placed.join(stored(drawn, "bucket-drawn"), ["band", "key"]), "bucket-groups")
 
 
+def apart_from_largest(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets with several groups: ``a``, its ``group``, and whether it is ``outside`` a bucket's largest one.
+
+    Of two nodes in different groups of a bucket, one at least is outside.  Were another group the main one, all members
+    of a large group would be outside because of a single stranger.
+    """
+    placed = with_group(members, groups)
+    sizes = placed.groupBy("band", "key", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("band", "key").agg(F.max(F.struct("size", "group")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    largest = stored(largest.select("band", "key", F.col("largest.group").alias("main")), "bucket-largest")
+    return placed.join(largest, ["band", "key"]).groupBy("a").agg(F.max(F.col("group") != F.col("main")).alias("outside"), F.first("group").alias("group"))
+
+
 def sharing_rare(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of an ``outside`` node with one of another group that can be similar.
 
@@ -193,8 +211,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         links = links.unionByName(stored(confirmed(stored(pairs, "candidates"), sets), "near-links"))
         groups = components(links)
 
-    placed = with_drawn(members, groups, DRAWS)
-    apart = stored(placed.groupBy("a").agg(F.max(F.col("group") != F.col("main")).alias("outside"), F.first("group").alias("group")), "apart")
+    apart = stored(apart_from_largest(members, groups), "apart")
     links = links.unionByName(confirmed(stored(sharing_rare(apart, sets), "candidates"), sets))
     groups = components(links)
 

@@ -139,6 +139,13 @@ def without_earlier(rows):
     return found
 
 
+def test_one_stranger_leaves_a_large_group_inside(spark):
+    members = spark.createDataFrame([(band, 5, a, 100) for band in range(8) for a in range(21)] + [(9, 6, 3, 100), (9, 6, 4, 100)], "band int, key long, a long, n long")
+    groups = spark.createDataFrame([(a, 0) for a in range(20)], "node long, component long")
+    found = {r.a: (r.group, r.outside) for r in near_dedup.apart_from_largest(members, groups).collect()}
+    assert found == {a: (0, False) for a in range(20)} | {20: (20, True)}
+
+
 def test_repeated_passages(docs):
     found = by_id(suffix_dedup.remove_repeats(docs))
     for i, data, gone, kept in without_earlier(TEXT.items()):
