@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from moodgauge.operators import psychometrics
 from moodgauge.operators.psychometrics import improbable_answer_patterns, severe_odds_model, short_form_items
 from moodgauge.spec import Code, dass42
 from moodgauge.plans import checks as C
@@ -326,6 +327,14 @@ def test_clusters_recover_separated_profiles(spark):
         assert nearest < 0.35
 
 
+def test_many_answer_profiles_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(psychometrics, "PROFILES_PER_TASK", 1000)
+    one_file = spark.range(20_000).withColumnRenamed("id", "response_id").coalesce(1)
+    rows = psychometrics.spread_profiles(one_file).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(rows) == 20_000 and max(rows) < 1200
+    assert psychometrics.spread_profiles(one_file.limit(1000)).rdd.getNumPartitions() == 1
+
+
 def test_factor_loadings_recover_three_scales(spark):
     from moodgauge.operators.psychometrics import item_factor_loadings
     from moodgauge.spec import dass42
