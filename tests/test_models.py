@@ -335,6 +335,16 @@ def test_many_answer_profiles_are_spread_over_tasks(spark, monkeypatch):
     assert psychometrics.spread_profiles(one_file.limit(1000)).rdd.getNumPartitions() == 1
 
 
+def test_clusters_of_spread_profiles(spark, monkeypatch):
+    monkeypatch.setattr(psychometrics, "PROFILES_PER_TASK", 100)
+    # Made-up respondents with one of two answer profiles, but for one answer.
+    rows = [(i, *[2 if j == i % 42 else 1 if i % 3 else 4 for j in range(42)]) for i in range(900)]
+    people = spark.createDataFrame(rows, "response_id bigint, " + ", ".join(f"q{i}a int" for i in range(1, 43))).coalesce(1)
+    found = {(r.response_id % 3 > 0, r.cluster) for r in psychometrics.answer_profile_clusters(people, dass42(), k=2).collect()}
+    assert len(found) == 2 and len({cluster for _, cluster in found}) == 2
+    assert psychometrics.spread_profiles(people).rdd.getNumPartitions() >= 9
+
+
 def test_factor_loadings_recover_three_scales(spark):
     from moodgauge.operators.psychometrics import item_factor_loadings
     from moodgauge.spec import dass42
