@@ -8,13 +8,16 @@ has seen.  Ids are handled as bytes: little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import struct
 
 from tokenizers import Tokenizer
 
-#: Bytes of words and ids that a process keeps, about; beyond it the words start anew.
+#: Bytes of words and ids that a process keeps, about; beyond it most are given up.
 BYTES_KEPT = 300 << 20
+#: Lower-cased words are fewer, and while sequences are packed their ids need room too.
+LOWER_CASE_BYTES_KEPT = 64 << 20
 #: Longer words, such as whole paragraphs of a script without blanks, hardly come again and aren't kept.
 LONGEST_KEPT = 64
 
@@ -35,12 +38,20 @@ class _Words(dict):
         ids = self.encode(word)
         if len(word) <= LONGEST_KEPT:
             self[word] = ids
-            self.size += 180 + 4 * len(word) + len(ids)  # with both objects and the table's entry
+            self.size += self.bytes_of(word, ids)
         return ids
 
-    def clear(self) -> None:
-        super().clear()
-        self.size = 0
+    @staticmethod
+    def bytes_of(word: str, ids: bytes) -> int:
+        """About what both objects and the table's entry take."""
+        return 180 + 4 * len(word) + len(ids)
+
+    def give_up_most(self) -> None:
+        """Leaves the quarter that was met first, as it has the most frequent words."""
+        first = list(itertools.islice(self.items(), len(self) // 4))
+        self.clear()
+        self.update(first)
+        self.size = sum(itertools.starmap(self.bytes_of, first))
 
 
 class ByteLevelWords:
@@ -66,8 +77,8 @@ class ByteLevelWords:
 
     def __call__(self, text: str) -> bytes:
         if self.plain.size + self.after_blank.size > BYTES_KEPT:
-            self.plain.clear()
-            self.after_blank.clear()
+            self.plain.give_up_most()
+            self.after_blank.give_up_most()
         if _UNUSUAL_SPACE.search(text):
             return b"".join(map(self.plain.__getitem__, _PIECE.findall(text)))
         first, *rest = text.replace("\n", " \n").split(" ")
@@ -91,8 +102,8 @@ class LowerCaseWords:
     def __call__(self, text: str) -> bytes:
         if _SEPARATOR_CONTROLS.search(text):  # Python splits at these, the vocabularies don't
             return self.encode_piece(text)
-        if self.words.size > BYTES_KEPT:
-            self.words.clear()
+        if self.words.size > LOWER_CASE_BYTES_KEPT:
+            self.words.give_up_most()
         return b"".join(map(self.words.__getitem__, text.split()))
 
 

@@ -336,3 +336,13 @@ def test_long_words_are_not_kept():
     assert words.plain.size == 0
     words("one two")
     assert 0 < words.plain.size + words.after_blank.size < 1000
+
+
+def test_frequent_words_stay_when_most_words_are_given_up(monkeypatch):
+    monkeypatch.setattr(tokens, "LOWER_CASE_BYTES_KEPT", 1 << 16)
+    met = []
+    words = tokens.LowerCaseWords(lambda piece: met.append(piece) or piece.encode())
+    for i in range(5000):  # made-up text in which all but one word are rare
+        assert words(f"the word{i}") == f"theword{i}".encode()
+        assert words.words.size < (1 << 16) + 1000
+    assert met.count("the") == 1
