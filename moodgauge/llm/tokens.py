@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import itertools
 import re
+import string
 import struct
 
 from tokenizers import Tokenizer
@@ -24,7 +25,8 @@ LONGEST_KEPT = 64
 # White space as the vocabularies' patterns define it (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-_UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]")
+# Any of these in a text means that it isn't just words with one blank or line break between them.
+_UNUSUAL_SPACE = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 _SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
 
 
@@ -66,20 +68,24 @@ class ByteLevelWords:
         self.after_blank = _Words(self._after_blank)
 
     def _plain(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if len(letters) < len(word) and letters.isalpha():  # letters and punctuation are merged apart
+            return self.plain[letters] + self.plain[word[len(letters) :]]
         return self.encode_piece(word) if word else b""
 
     def _after_blank(self, word: str) -> bytes:
         if word.startswith("\n"):
             return self.plain["\n"] + self.plain[word[1:]]
-        if word[-1:] in (".", ",") and word[:-1].isalpha():  # letters and punctuation are merged apart
-            return self.after_blank[word[:-1]] + self.plain[word[-1]]
+        letters = word.rstrip(string.punctuation)
+        if len(letters) < len(word) and letters.isalpha():
+            return self.after_blank[letters] + self.plain[word[len(letters) :]]
         return self.encode_piece(" " + word)
 
     def __call__(self, text: str) -> bytes:
         if self.plain.size + self.after_blank.size > BYTES_KEPT:
             self.plain.give_up_most()
             self.after_blank.give_up_most()
-        if _UNUSUAL_SPACE.search(text):
+        if any(space in text for space in _UNUSUAL_SPACE):
             return b"".join(map(self.plain.__getitem__, _PIECE.findall(text)))
         first, *rest = text.replace("\n", " \n").split(" ")
         return self.plain[first] + b"".join(map(self.after_blank.__getitem__, rest))

@@ -346,3 +346,11 @@ def test_frequent_words_stay_when_most_words_are_given_up(monkeypatch):
         assert words(f"the word{i}") == f"theword{i}".encode()
         assert words.words.size < (1 << 16) + 1000
     assert met.count("the") == 1
+
+
+def test_letters_are_encoded_apart_from_any_marks_after_them():
+    met = []
+    words = tokens.ByteLevelWords(lambda piece: met.append(piece) or piece.encode())
+    text = "Made### up!! (up)\nMade%% don't. up"
+    assert words(text) == text.encode()
+    assert sorted(met) == sorted(["Made", "###", " up", "!!", " (up)", "\n", "%%", " don't."])
