@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgauge.llm.components import components
-from moodgauge.llm.tables import doc_texts, stored
+from moodgauge.llm.tables import doc_texts, released, stored
 
 SHINGLE_WORDS = 5
 #: Least similarity (shared shingles of all shingles), in percent.
@@ -82,7 +82,7 @@ def set_id(found: np.ndarray) -> int:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         rows = []
         for text in batch["text"]:
             found = shingles(text.as_py())
@@ -94,7 +94,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
             found = [shingles(t.as_py()) for t in part["text"]]
             yield pa.RecordBatch.from_arrays(

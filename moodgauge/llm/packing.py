@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from moodgauge.llm.tables import doc_texts
+from moodgauge.llm.tables import doc_texts, released
 from moodgauge.llm.tokens import encoder, little_endian
 
 SEQUENCE_TOKENS = 4096
@@ -94,7 +94,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, with_ids:
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path)
         first, window, tokens = TaskContext.get().partitionId() << 36, [], 0
-        for batch in batches:
+        for batch in released(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encode(text.as_py()) + end
                 window.append((doc_id, ids))

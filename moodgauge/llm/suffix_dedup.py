@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from moodgauge.llm.bitmaps import bitmap_of, has_bits, unpacked as unpacked_bitmap
 from moodgauge.llm.run_index import RunIndex
-from moodgauge.llm.tables import doc_texts, stored
+from moodgauge.llm.tables import doc_texts, released, stored
 
 REPEATED = 50
 GRAM = 24
@@ -157,7 +157,7 @@ def _batch(rows, names, kinds) -> pa.RecordBatch:
 
 
 def _keys_and_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         for text in batch["text"]:
             keys, prints, _, _ = blocks(text.as_py().encode())
             yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(prints.view("i8"))], ["key", "print"])
@@ -171,8 +171,8 @@ def crowded_keys(texts: DataFrame) -> bytes:
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows with ``HELD_BYTES`` of text, or little more than one long text has."""
-    lots = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype="i8") // HELD_BYTES
+    """Consecutive rows with half of ``HELD_BYTES`` of text, as finding their blocks takes many times as much, or little more than one long text has."""
+    lots = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype="i8") // (HELD_BYTES // 2)
     starts = np.flatnonzero(np.diff(lots, prepend=-1)).tolist()
     for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, stop - start)
@@ -183,19 +183,23 @@ def find_blocks(buckets: int, crowded: bytes):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = unpacked_bitmap(crowded)
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in released(part for whole in batches for part in slices(whole)):
             found = [blocks(t.as_py().encode(), bitmap) for t in batch["text"]]
             docs, twins = (np.repeat(batch[c].to_numpy(zero_copy_only=False), [len(f[0]) for f in found]) for c in ("doc_id", "twin"))
             keys, prints, starts, strings = (np.concatenate(c) for c in zip(*found))
+            del found
             order, _, later = first_and_later(keys, prints, docs)
             known, sent = order[later], order[~later]
+            del order, later
             bucket = (keys[sent] >> np.uint64(32)) % np.uint64(buckets)
             rows = [(b, blob, None) for b, blob in _split(BLOCK, bucket, [
                 c[sent].view("i8") for c in (keys, prints, docs, twins, starts, strings)])]
             spans = [docs[known], twins[known], starts[known], strings[known] + REPEATED - 1, np.zeros(len(known), "i8")]
             bucket = (keys[known] >> np.uint64(32)) % np.uint64(buckets)
             rows += [(b, None, blob) for b, blob in _split(SPAN, bucket, spans)]
+            del docs, twins, keys, prints, starts, strings, known, sent, spans
             yield _batch(rows, ["bucket", "blocks", "spans"], [pa.int32(), pa.binary(), pa.binary()])
+            del rows
 
     return run
 
@@ -208,6 +212,7 @@ def settle_blocks(buckets: int):
     """
 
     def run(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # of the group before
         known = unpacked(SPAN, [b for b in table["spans"].to_pylist() if b is not None])
         keys, prints, docs, twins, starts, strings = unpacked(BLOCK, [b for b in table["blocks"].to_pylist() if b is not None])
         order, new, later = first_and_later(keys, prints, docs)
@@ -234,6 +239,7 @@ def compare_texts(buckets: int):
     """Spans of blocks, given with their text, that an earlier document has in part."""
 
     def run(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # of the group before
         docs, twins, starts, lengths, asks = unpacked(SPAN, table["spans"].to_pylist())
         # A batch's spans and texts are in the same order.
         texts, at = [], 0
@@ -284,6 +290,7 @@ def remove_spans(buckets: int, with_text: bool):
     """
 
     def run(documents: pa.Table, found: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # of the group before
         rows, asked = [], {}
         known = documents["spans"].to_pylist() if "spans" in documents.column_names else []
         columns = unpacked(SPAN, [b for b in [*known, *found["spans"].to_pylist()] if b])

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.llm.tables import doc_texts, stored
+from moodgauge.llm.tables import doc_texts, released, stored
 
 #: Labelled texts of each class that the model is fitted to, and the longest of them in characters: at
 #: most 2 * 3000 * 20,000 characters reach the driver.  Everything else covers all documents.
@@ -150,7 +150,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row; NULL and empty texts get the score of a text without toxic words."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             scores = pa.array([model.score(t.as_py()) for t in batch["text"]], pa.float64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), scores], ["doc_id", "score"])
 
@@ -161,7 +161,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, score: float) -> DataFrame
     """The rows of ``docs`` whose text scores less than ``score``, unchanged and without a shuffle."""
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             yield batch.filter(pa.array([model.score(t.as_py() or "") < score for t in batch["text"]], pa.bool_()))
 
     return docs.mapInArrow(filtered, docs.schema)

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
 import tracemalloc
 import zlib
 from collections import Counter
@@ -200,6 +202,32 @@ def test_memory_for_blocks_does_not_depend_on_the_batch(spark, monkeypatch):
     assert found == {i: kept.decode() for i, _, _, kept in without_earlier(rows)}
 
 
+def test_memory_goes_back_once_blocks_are_found(tmp_path):
+    """In a process of its own, as others' memory would count too."""
+    script = tmp_path / "find.py"
+    script.write_text("""
+import random, re
+import pyarrow as pa, zstandard
+from moodgauge.llm import bitmaps, suffix_dedup
+
+def held():
+    with open("/proc/self/smaps_rollup") as file:
+        return int(re.search(r"Pss_Anon: +([0-9]+)", file.read())[1]) >> 10
+
+pick = random.Random(4)
+find = suffix_dedup.find_blocks(20, zstandard.compress(bytes(bitmaps.BITS // 8)))
+batches = lambda n: (pa.RecordBatch.from_pydict({"doc_id": range(4000), "text": [pick.randbytes(2000).hex() for _ in range(4000)], "twin": [0] * 4000})
+                     for _ in range(n))
+before = held()
+for _ in find(batches(3)):
+    pass
+del _
+print(held() - before)
+""")
+    found = subprocess.run([sys.executable, script], capture_output=True, text=True, check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert int(found.stdout) < 130
+
+
 def test_a_common_phrase_in_different_surroundings_is_spread(spark, monkeypatch):
     pick = random.Random(3)
     text = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
