@@ -7,13 +7,17 @@ are counted in the same scans, and phrases with a rare part never are.
 
 A scan must know which phrases have reached the threshold.  There may be any number of them, so it gets a bitmap of
 fixed size with a bit for each one's hash.  A bit that two phrases share can only make a scan count more than needed.
-Scans count hashes; a last scan spells out the frequent ones and counts their texts, which makes all counts exact.
+Scans count hashes of 63 bits.  With a million frequent phrases among a billion, the chance that any two share one and a
+count is too high is about 1 in 10,000.
+Afterwards the frequent phrases are spelled out, first from a small part of the texts and then from larger ones.  Each part is only
+searched for what those before it don't have, so a phrase is sent on a few times, not once for every task that meets it.
 The lowest bit of a hash tells the longest phrases, which no scan needs to know, as they are part of no other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ SHARDS = 2
 LONGEST = 4
 #: Bytes of text whose phrases are counted together, and counted occurrences that a task holds.
 CHUNK_BYTES, HELD = 1 << 22, 1 << 22
+#: Where the parts of the texts that phrases are spelled out from begin and end, in shares of the last number.
+SPELLED_FROM = (0, 1, 8, 64)
 #: Groups that each language's phrases are first ranked in.
 RANKED_IN = 64
 
@@ -104,7 +110,7 @@ def count_active(bitmaps: Broadcast, with_words: bool):
 
 
 def frequent_hashes(texts: DataFrame, least: int) -> DataFrame:
-    """``hash`` of every phrase that occurs ``least`` times in ``texts(lang, text)``, and of few others."""
+    """``hash`` and ``n`` of every phrase that occurs ``least`` times in ``texts(lang, text)``."""
     spark = texts.sparkSession
     dealt = stored(texts.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS))), "phrase-shards", "shard")
     counts, bitmaps, turn = None, [None] * (SHARDS + 1), 0  # those after the last scans, the latest at the end
@@ -120,25 +126,27 @@ def frequent_hashes(texts: DataFrame, least: int) -> DataFrame:
         seen.destroy()
         bitmaps = [*bitmaps[1:], bitmap_of(counts.where((F.col("n") >= least) & (F.col("hash") % 2 == 0)))]
         turn += 1
-    return counts.where(F.col("n") >= least).select("hash")
+    return counts.where(F.col("n") >= least).select("hash", "n")
 
 
-def spell_out(frequent: Broadcast):
-    """Counts phrases whose hash is ``frequent``, as texts; the row without a phrase has the number of all words."""
+def spell_out(wanted: Broadcast):
+    """Texts of the phrases whose hash is ``wanted``, once a chunk; the row without a phrase has the number of all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = unpacked(frequent.value)
+        bitmap = unpacked(wanted.value)
         for lang, text in chunks(batches):
             words = words_of(text)
-            phrases, counts = [], []
+            hashes, phrases, total = [], [None], 0
             for length, (runs, within) in enumerate(phrase_hashes(words, lang), 1):
                 if length == 1:
-                    phrases, counts = [None], [np.count_nonzero(within)]
+                    total = np.count_nonzero(within)
                 places = np.flatnonzero(within & has_bits(bitmap, runs))
-                _, first, n = np.unique(runs[places], return_index=True, return_counts=True)
+                found, first = np.unique(runs[places], return_index=True)
+                hashes += found.view("i8").tolist()
                 phrases += [b" ".join(words[i : i + length]).decode() for i in places[first].tolist()]
-                counts += n.tolist()
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases)), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(phrases)), pa.array([None, *hashes], pa.int64()), pa.array(phrases, pa.string()),
+                 pa.array([total] + [None] * len(hashes), pa.int64())], ["lang", "hash", "phrase", "words"])
 
     return run
 
@@ -146,9 +154,21 @@ def spell_out(frequent: Broadcast):
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` for all words and phrases that occur ``least`` times; a NULL phrase has the number of all words."""
     texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    bitmap = docs.sparkSession.sparkContext.broadcast(bitmap_of(frequent_hashes(texts, least)))
-    spelled = texts.mapInArrow(spell_out(bitmap), "lang string, phrase string, n long")
-    return stored(spelled.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(f"n >= {least} OR phrase IS NULL"), "phrase-texts")
+    frequent = frequent_hashes(texts, least)
+    share, missing, parts = F.pmod(F.xxhash64("text"), F.lit(SPELLED_FROM[-1])), frequent, []
+    for start, stop in pairwise(SPELLED_FROM):
+        wanted = docs.sparkSession.sparkContext.broadcast(bitmap_of(missing))
+        spelled = texts.where((share >= start) & (share < stop)).mapInArrow(spell_out(wanted), "lang string, hash long, phrase string, words long")
+        parts.append(stored(spelled.groupBy("lang", "hash").agg(F.min("phrase").alias("phrase"), F.sum("words").alias("words")), "phrase-texts"))
+        wanted.destroy()
+        missing = missing.join(parts[-1], "hash", "left_anti")
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    # A bit that hashes share can have a phrase spelled out again.
+    found = found.groupBy("lang", "hash").agg(F.min("phrase").alias("phrase"), F.sum("words").alias("words"))
+    counted = found.join(frequent, "hash", "left").select("lang", "phrase", F.coalesce("n", "words").alias("n"))
+    return stored(counted.where("n IS NOT NULL"), "phrase-counts")
 
 
 def _whole(numerator: Column, denominator: Column) -> Column:

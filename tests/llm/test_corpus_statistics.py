@@ -110,6 +110,28 @@ def test_saturated_bitmap_changes_no_count(docs, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs, 8, 80, 50).collect())) == strongest(ROWS, 8, 50)
 
 
+def test_phrases_are_sent_on_a_few_times_however_many_tasks_meet_them(spark, monkeypatch):
+    pick = random.Random(9)
+    rows = [(i, " ".join(f"w{pick.randrange(30)}" for _ in range(100)), "en") for i in range(1280)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(64)
+    sent, spell_out = spark.sparkContext.accumulator(0), phrases.spell_out
+
+    def counted(wanted):
+        run = spell_out(wanted)
+
+        def counting(batches):
+            for batch in run(batches):
+                sent.add(batch.num_rows)
+                yield batch
+
+        return counting
+
+    monkeypatch.setattr(phrases, "spell_out", counted)
+    found = {r.phrase: r.n for r in phrases.phrase_counts(docs, 30).collect()}
+    assert found[None] == 128_000 and len(found) > 900
+    assert sent.value < 10 * len(found)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     huge = spark.createDataFrame([(6 * 10**18, 7 * 10**18, 8 * 10**18)], "a long, l long, r long")
     a, l, r = (huge[c].cast("decimal(20,0)") for c in "alr")
