@@ -6,9 +6,9 @@ each coordinate.  Documents that agree in a whole band of coordinates are candid
 
 Documents with equal sets are one class.  In a bucket of candidates each class is first compared with the
 bucket's smallest alone, which joins large groups of copies without pairing all their members.  Classes that
-this leaves apart are compared with members drawn by hash, another in each of their buckets.  Only what is
+this leaves apart are compared with the most central member of each of their buckets.  Only what is
 then still outside a bucket's main group is compared with the other groups that share one of its rarest shingles:
-first with each group as a whole, and with its members only if all of them together have enough of its
+first with each larger group as a whole, and with its members only if all of them together have enough of its
 shingles.  So no chain of similar documents is lost, and two large families that resemble each other don't pair all members.
 """
 
@@ -30,8 +30,6 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 #: Two documents of that similarity miss each other in all bands with a chance of 0.00002.
 BANDS, BAND_ROWS = 40, 5
-#: Times that documents outside their bucket's main group are compared with drawn members.
-DRAWS = 1
 
 _UPPER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -119,14 +117,18 @@ def with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(placed.withColumn("group", F.coalesce("group", "a")), "bucket-groups")
 
 
-def with_drawn(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Bucket members with their ``group``, and a member ``b`` of the bucket drawn by hash with its size and group (``main``)."""
+def with_central(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bucket members with their ``group``, and the bucket's most central member ``b`` with its size and group (``main``).
+
+    That is the one whose buckets have the most members in all.  Among copies that were each changed in other places it is
+    the text that they were made from, or the least changed one, and so the likeliest to be similar to the others.
+    """
     placed = with_group(members, groups)
-    drawn = placed.groupBy("band", "key").agg(
-        F.min(F.struct(F.xxhash64("a", "band", F.lit(turn)).alias("order"), "a", "n", "group")).alias("d"),
-        F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    drawn = drawn.select("band", "key", F.col("d.a").alias("b"), F.col("d.n").alias("m"), F.col("d.group").alias("main"))
-    return stored(placed.join(stored(drawn, "bucket-drawn"), ["band", "key"]), "bucket-groups")
+    crowds = stored(members.groupBy("a").agg(F.sum("members").alias("crowd")), "node-crowds")
+    central = placed.join(crowds, "a").groupBy("band", "key").agg(
+        F.max(F.struct("crowd", "a", "n", "group")).alias("c"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    central = central.select("band", "key", F.col("c.a").alias("b"), F.col("c.n").alias("m"), F.col("c.group").alias("main"))
+    return stored(placed.join(stored(central, "bucket-central"), ["band", "key"]), "bucket-groups")
 
 
 def apart_from_largest(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -142,6 +144,12 @@ def apart_from_largest(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(largest, ["band", "key"]).groupBy("a").agg(F.max(F.col("group") != F.col("main")).alias("outside"), F.first("group").alias("group"))
 
 
+def by_members(met: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``met(c, group)`` as pairs ``a, c`` where the group has one node only, and the other rows."""
+    single = stored(nodes.groupBy("group").agg(F.min("a").alias("a"), F.max("a").alias("last")).where("a = last").drop("last"), "single-nodes")
+    return met.join(single, "group").select("a", "c"), met.join(single, "group", "left_anti")
+
+
 def sharing_rare(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of an ``outside`` node with one of another group that can be similar.
 
@@ -150,7 +158,8 @@ def sharing_rare(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     exact; by their number in these nodes it is also quick.
 
     A node's shingles that no member of a group has can't be shared with any of them.  That rules out most groups
-    as a whole, at the cost of one comparison for each node and group.
+    as a whole, at the cost of one comparison for each node and group.  A group of one node is left to
+    the comparison of whole sets, as counting its shingles first would do the same work, a row for each.
     """
     held = stored(sets.join(nodes.withColumnRenamed("a", "node"), "node").select("node", "outside", "group", F.size("set").alias("n"), F.explode("set").alias("shingle")), "held-shingles")
     counted = held.join(stored(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by")), "shingle-counts"), "shingle")
@@ -167,7 +176,7 @@ def sharing_rare(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     groups = rare.groupBy("group", "shingle").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("rest"))
     close = possible(F.col("least"), F.col("most"), F.col("rest"))
     met = outside.join(groups, "shingle").where((F.col("group") != F.col("own")) & close).groupBy("c", "k", "group").agg(F.min("least").alias("least"))
-    met = stored(met, "met-groups")
+    single, met = by_members(stored(met, "met-groups"), nodes)
     theirs = held.join(met.select("group").distinct(), "group", "left_semi").select("group", "shingle")
     shared = met.join(held.select(F.col("node").alias("c"), "shingle"), "c").join(theirs, ["group", "shingle"], "left_semi").groupBy(
         "c", "k", "group", "least").agg(F.count(F.lit(1)).alias("shared"))
@@ -175,8 +184,8 @@ def sharing_rare(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     similar = stored(shared.where((100 + SIMILAR) * F.col("shared") >= SIMILAR * (F.col("k") + size)).select("c", "group"), "similar-groups")
 
     others = rare.drop("outside").join(similar.select("group").distinct(), "group", "left_semi")
-    return outside.join(similar, "c").join(others, ["group", "shingle"]).where(possible(F.col("n"), F.col("n"), F.col("rest"))).select(
-        F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
+    pairs = outside.join(similar, "c").join(others, ["group", "shingle"]).where(possible(F.col("n"), F.col("n"), F.col("rest"))).select("a", "c")
+    return pairs.unionByName(single).select(F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -196,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = classes.select(F.col("node").alias("a"), "n", F.coalesce("first.doc_id", F.lit((1 << 63) - 1)).alias("age"), F.posexplode("keys").alias("band", "key"))
     smallest = stored(
         rows.groupBy("band", "key").agg(F.min(F.struct("age", "a", "n")).alias("s"), F.count(F.lit(1)).alias("members")).where("members > 1").select(
-            "band", "key", F.col("s.a").alias("b"), F.col("s.n").alias("m")), "bucket-smallest")
+            "band", "key", F.col("s.a").alias("b"), F.col("s.n").alias("m"), "members"), "bucket-smallest")
     members = stored(rows.drop("age").join(smallest, ["band", "key"]), "bucket-members")
 
     compared = classes.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi").select("first.*")
@@ -204,12 +213,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(texts.join(compared, one, "left_semi").mapInArrow(_sets, "node long, set array<long>").dropDuplicates(["node"]), "shingle-sets")
     to_smallest = members.where((F.col("a") != F.col("b")) & _close(F.col("n"), F.col("m"))).select("a", "b").distinct()
     links = stored(confirmed(stored(to_smallest, "candidates"), sets), "near-links")
+    to_central = with_central(members, components(links)).where((F.col("group") != F.col("main")) & _close(F.col("n"), F.col("m"))).select("a", "b").distinct()
+    links = links.unionByName(stored(confirmed(stored(to_central, "candidates"), sets), "near-links"))
     groups = components(links)
-    for turn in range(DRAWS):
-        drawn = with_drawn(members, groups, turn)
-        pairs = drawn.where((F.col("group") != F.col("main")) & _close(F.col("n"), F.col("m"))).select("a", "b").distinct()
-        links = links.unionByName(stored(confirmed(stored(pairs, "candidates"), sets), "near-links"))
-        groups = components(links)
 
     apart = stored(apart_from_largest(members, groups), "apart")
     links = links.unionByName(confirmed(stored(sharing_rare(apart, sets), "candidates"), sets))

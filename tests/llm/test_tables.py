@@ -148,6 +148,23 @@ def test_one_stranger_leaves_a_large_group_inside(spark):
     assert found == {a: (0, False) for a in range(20)} | {20: (20, True)}
 
 
+def test_leftovers_are_compared_with_the_text_that_others_were_made_from(spark):
+    """Node 9 shares each of its buckets with two made-up copies, which share none of the others'."""
+    rows = [(band, 5, a, 100, 3) for band in range(8) for a in (2 * band + 10, 2 * band + 11, 9)]
+    members = spark.createDataFrame(rows, "band int, key long, a long, n long, members long")
+    groups = spark.createDataFrame([(9, 9), (10, 9)], "node long, component long")
+    found = near_dedup.with_central(members, groups).collect()
+    assert len(found) == 24 and {(r.b, r.m, r.main) for r in found} == {(9, 100, 9)}
+
+
+def test_single_nodes_are_compared_without_counting_their_shingles(spark):
+    nodes = spark.createDataFrame([(1, 10), (2, 20), (3, 20), (4, 40)], "a long, group long")
+    met = spark.createDataFrame([(4, 10), (4, 20), (1, 40), (2, 40)], "c long, group long")
+    single, larger = near_dedup.by_members(met, nodes)
+    assert sorted(map(tuple, single.select("a", "c").collect())) == [(1, 4), (4, 1), (4, 2)]
+    assert [(r.c, r.group) for r in larger.collect()] == [(4, 20)]
+
+
 def test_repeated_passages(docs):
     found = by_id(suffix_dedup.remove_repeats(docs))
     for i, data, gone, kept in without_earlier(TEXT.items()):
